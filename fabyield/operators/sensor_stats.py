@@ -56,8 +56,11 @@ def class_statistics(rows: DataFrame, group: list[str] = ()) -> DataFrame:
 
 
 def class_means(rows: DataFrame) -> DataFrame:
-    """sensor, position, n_pass, n_fail, mean_pass, mean_fail over rows labelled -1 or 1."""
-    long = sensor_long(rows.where(F.col("label").isin(-1, 1)), [], ["label"])
+    """sensor, position, n_pass, n_fail, mean_pass, mean_fail over rows labelled -1 or 1.
+
+    Every kept sensor gets a row; a class without rows gives a NULL mean.
+    """
+    long = sensor_long(rows, [], ["label"])
     v = F.col("value")
     vp = F.when(is_pass(F.col("label")), v)
     vf = F.when(is_fail(F.col("label")), v)
@@ -162,7 +165,7 @@ def sensor_moments(rows: DataFrame) -> DataFrame:
     long = sensor_long(rows, [])
     v = F.col("value")
     return long.groupBy("pos").agg(
-        F.count(v).alias("n"),
+        F.count("*").alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 
 import duckdb
@@ -18,20 +19,26 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and not hasattr(v, "item"):
+        return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, _dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, _dt.date):
+        return _dt.datetime(v.year, v.month, v.day)
+    if hasattr(v, "item"):
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
     return v
 
 
