@@ -38,7 +38,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     return v
 
 
@@ -46,7 +46,10 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x) for x in r))
+    def key(r):
+        return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else x) for x in r)
+
+    return sorted(out, key=key)
 
 
 def close(a, b, tol=1e-6) -> bool:
