@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.functions.text import month_label
-from fabyield.operators import classify, gram, selection, sensor_stats
+from fabyield.operators import classify, gram, relief, selection, sensor_stats
 from fabyield.operators.clean import SENSOR_PREFIX
 from fabyield.operators.quantiles import approx_quantiles
 from fabyield.plans.silver import KEYS, Silver
@@ -273,3 +273,20 @@ def unit_fail_scores(
     return scored.select(*KEYS, "fold").join(logit, [*KEYS, "fold"], "left").select(
         *KEYS, (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("score") + F.col("intercept"))))).alias("p_fail")
     )
+
+
+def relief_ranking(spark: SparkSession, root: str, references: int = relief.N_REFERENCES) -> DataFrame:
+    """sensor, weight, rank: Relief weights of the kept sensors that vary, largest first."""
+    s = silver_of(spark, root)
+    rows = checkpoint(_labelled_rows(s).select(*KEYS, "sensors", "label"), "relief-rows")
+    k = s.n_sensors
+    long = sensor_stats.sensor_long(rows, [])
+    rng = {int(r["pos"]): (r["lo"], r["hi"]) for r in long.groupBy("pos").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    ranges = [float(rng[i][1] - rng[i][0]) if i in rng else 0.0 for i in range(k)]
+    w = relief.relief_weights(rows, ranges, references) if k else np.zeros(0)
+    varying = [i for i in range(k) if ranges[i] > 0]
+    scored = sorted(((float(w[i]), i) for i in varying), key=lambda t: (-t[0], t[1]))
+    return spark.createDataFrame(
+        [(_name(i), wt, r + 1) for r, (wt, i) in enumerate(scored)], "sensor string, weight double, rank bigint"
+    )

@@ -122,3 +122,32 @@ def test_folds_are_balanced_per_class(spark):
         assert max(sizes) - min(sizes) <= 1
     assert folds.count() == len(rows)
     assert folds.select("export_id", "unit_pos").distinct().count() == len(rows)
+
+
+def test_relief_matches_brute_force(spark):
+    from fabyield.operators.relief import relief_weights
+
+    rng = np.random.default_rng(4)
+    n, k = 60, 4
+    y = np.where(rng.random(n) < 0.4, 1, -1)
+    x = rng.normal(size=(n, k))
+    x[:, 1] += 2 * (y == 1)
+    rows = spark.createDataFrame(
+        [(1, i, [float(v) for v in x[i]], int(y[i])) for i in range(n)],
+        "export_id long, unit_pos long, sensors array<double>, label bigint",
+    ).repartition(4)
+    ranges = list(x.max(0) - x.min(0))
+    got = relief_weights(rows, ranges, m=n)
+    want = np.zeros(k)
+    sc = np.array(ranges)
+    d = (np.abs(x[:, None, :] - x[None, :, :]) / sc).sum(axis=2)
+    for j in range(n):
+        for hit in (True, False):
+            mask = (y == y[j]) if hit else (y != y[j])
+            mask[j] = False
+            cand = np.flatnonzero(mask)
+            i = cand[np.lexsort((cand, d[cand, j]))[0]]
+            diff = np.abs(x[j] - x[i]) / sc
+            want += -diff if hit else diff
+    assert np.allclose(got, want / n)
+    assert int(np.argmax(got)) == 1
