@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics (errors instead of silent
 # NULLs), adaptive execution for runtime partition sizing, broadcast and skew
@@ -45,8 +47,10 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is the session's ``spark.checkpoint.dir``, which on a cluster names a
-    folder every executor can reach. Only when the session names none (a local
-    run) is a fresh private folder created and registered.
+    folder every executor can reach. Only a local run, where driver and
+    executors are one process, may leave it unset: it gets a fresh private
+    folder. On a cluster without the setting an error says so, because files on
+    one machine's disk could not be read by the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,21 +58,53 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="fabyield-work-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def checkpoint(df, name: str = "stage"):
+# Folders that checkpoint() wrote in this process and that still exist.
+_written: dict[str, SparkSession] = {}
+
+
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialize ``df`` as Parquet in the shared work folder and scan it back.
 
     Used before a result is read several times (a fit, then a transform): the
     text is parsed once, the lineage is cut, and a lost executor recomputes
     from the written files instead of from the whole plan. Parquet is written
     rather than an RDD checkpoint because it is columnar and compressed.
-    Each call writes a new folder and never replaces an existing one.
+    Each call writes a new folder and never replaces an existing one. The
+    folder goes when :func:`discard` is given the returned frame, or else when
+    the process ends.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _written[path] = spark
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._work_path = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete the files behind frames that :func:`checkpoint` returned, once nothing reads them."""
+    for df in stored:
+        _remove(df._work_path)
+
+
+def _remove(path: str) -> None:
+    spark = _written.pop(path, None)
+    if spark is not None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_written):
+        if _written[path].sparkContext._jsc is None:  # the session has ended
+            return
+        _remove(path)
