@@ -117,7 +117,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     text counts as empty. Where an id has several rows, the next text is the smallest of them.
     Rows without an id have no next document: their last quarter is cut, and ``near_next`` is 0. Other columns aren't read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where("doc_id IS NOT NULL")
     order = checkpoint(in_id_order(named), "id-order")
     # Each document sends the one before it as much of its beginning as that one replaces.
