@@ -7,11 +7,11 @@ import hashlib
 import os
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType
@@ -24,7 +24,7 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# A task forgets its encoded words when it has so many; they are encoded anew if they return.
+# A worker forgets its encoded words when it has so many; they are encoded anew if they return.
 WORDS_KEPT = 1 << 19
 
 
@@ -63,42 +63,51 @@ def fold(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:j]] for i, j in enumerate(stop) if j]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+class BytePairs:
+    """A vocabulary at work. A worker process keeps one over its tasks, with the distinct words that it has encoded."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.pieces = {rank: piece for piece, rank in ranks.items()}
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers; each distinct word is merged once and looked up after that."""
+        words = SPLIT.findall(text)
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            self.known[word] = np.array(fold(word.encode(), self.ranks), np.int32).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The pieces of the ids, joined."""
+        return b"".join(map(self.pieces.__getitem__, ids))
+
+
+def encode(docs: DataFrame, vocabulary: Broadcast[BytePairs]) -> DataFrame:
     """``docs`` with ``ids``, the token ids of ``text``; a null text has none, as an empty one.
 
-    The rank map reaches the tasks as one broadcast, whose size is the
-    vocabulary's. A task merges each distinct word once and looks it up after
-    that, so common words cost no merges. Special tokens' names are ordinary
+    The broadcast has the vocabulary's size, whatever the corpus. Special tokens' names are ordinary
     text. An existing column ``ids`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        known: dict[str, list[int]] = {}
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                words = SPLIT.findall(text.as_py() or "")
-                if len(known) > WORDS_KEPT:
-                    known.clear()
-                for word in set(words).difference(known):
-                    known[word] = fold(word.encode(), shared.value)
-                rows.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32))
-            offsets = np.cumsum([0, *map(len, rows)])
-            ids = pa.LargeListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *rows]))
+            rows = [vocabulary.value.encode(text.as_py() or "") for text in batch.column("text")]
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            ids = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
             yield _with(batch, "ids", ids.cast(pa.list_(pa.int32())))
 
     return _mapped(docs, run, "ids", ArrayType(IntegerType()))
 
 
-def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``docs`` with ``decoded``, the bytes that ``ids`` stand for: their pieces, joined. An existing column ``decoded`` is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def decode(docs: DataFrame, vocabulary: Broadcast[BytePairs]) -> DataFrame:
+    """``docs`` with ``decoded``, the bytes that ``ids`` stand for, null where they are. An existing column ``decoded`` is replaced."""
 
     def run(batches):
-        pieces = {rank: piece for piece, rank in shared.value.items()}
         for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids.values.tolist() if ids.is_valid else ())) for ids in batch.column("ids")]
+            texts = [vocabulary.value.decode(ids.values.tolist()) if ids.is_valid else None for ids in batch.column("ids")]
             yield _with(batch, "decoded", pa.array(texts, pa.binary()))
 
     return _mapped(docs, run, "decoded", BinaryType())
@@ -128,11 +137,24 @@ def digests(encoded: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def open_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Broadcast[BytePairs]:
+    """The vocabulary in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names, sent to all executors."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return spark.sparkContext.broadcast(BytePairs(read_ranks(spark, f"{folder}/{RANK_FILE}")))
+
+
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with ``ids`` in place of ``text``, their number ``n_tokens``, and ``exact``: whether they decode to the text again."""
+    vocabulary = open_vocabulary(docs.sparkSession, tokenizer_dir)
+    found = decode(encode(docs, vocabulary), vocabulary)
+    exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return found.withColumn("n_tokens", F.size("ids").cast("long")).withColumn("exact", exact).drop("text", "decoded")
+
+
 def encoded_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text of ``docs`` and decode it again; one row of digests for each."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    ranks = read_ranks(docs.sparkSession, f"{folder}/{RANK_FILE}")
-    return digests(decode(encode(docs.select("doc_id", "text"), ranks), ranks))
+    vocabulary = open_vocabulary(docs.sparkSession, tokenizer_dir)
+    return digests(decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
