@@ -69,16 +69,20 @@ def reading(token: Column) -> Column:
     )
 
 
-def readings_array(toks: Column, width: int) -> Column:
-    """``width`` doubles from the tokens; positions past a short line are NULL.
+def padded(values: Column, width: int) -> Column:
+    """The first ``width`` values; positions past a short line are NULL.
 
-    One lambda over the tokens plus a NULL pad keeps the generated code
-    small, where one expression per position would overflow the JVM's
-    method size limit for a matrix hundreds of columns wide.
+    One NULL pad keeps the generated code small, where one expression per
+    position would overflow the JVM's method size limit for a matrix hundreds
+    of columns wide.
     """
-    parsed = F.transform(toks, reading)
-    pad = F.array_repeat(F.lit(None).cast("double"), F.greatest(F.lit(width) - F.size(toks), F.lit(0)))
-    return F.slice(F.concat(parsed, pad), 1, width)
+    pad = F.array_repeat(F.lit(None).cast("double"), F.greatest(F.lit(width) - F.size(values), F.lit(0)))
+    return F.slice(F.concat(values, pad), 1, width)
+
+
+def readings_array(toks: Column, width: int) -> Column:
+    """``width`` doubles from the tokens of a line."""
+    return padded(F.transform(toks, reading), width)
 
 
 def first_token(line: Column) -> Column:
@@ -109,7 +113,8 @@ def parse_time(text: Column) -> Column:
     part = [F.regexp_extract(text, _TIME_PARTS, i).try_cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = part
     return F.when(
-        text.rlike(_TIME_PARTS),
+        # A minute has no second 60, which the constructor would carry into the next one.
+        text.rlike(_TIME_PARTS) & (second < 60),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")),
     )
 

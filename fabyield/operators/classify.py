@@ -7,8 +7,7 @@ on standardized sensors: the log-odds of failing is
 ``w_k = (mean_fail_k - mean_pass_k) / pooled_var_k``. It is fitted entirely
 from per-(fold, class, sensor) counts and centred sums, one Spark aggregate
 for all folds at once; training statistics of a fold are the totals minus
-that fold's own. Scoring is a broadcast of at most ``folds x features``
-weights joined to the long form of the test rows.
+that fold's own. Scoring is a dot product inside each row.
 """
 
 from __future__ import annotations
@@ -35,13 +34,13 @@ def assign_folds(rows: DataFrame, n_folds: int = N_FOLDS, block: int = BLOCK_LIN
     """
     d = rows.withColumn("_blk", F.floor(F.col("unit_pos") / F.lit(block)).cast("bigint"))
     counts = d.groupBy("label", "export_id", "_blk").agg(F.count("*").alias("_n"))
-    before = (
-        Window.partitionBy("label")
-        .orderBy("export_id", "_blk")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        "label", "export_id", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    # Units of earlier exports, then of earlier blocks of the same export.
+    exports = counts.groupBy("label", "export_id").agg(F.sum("_n").alias("_units"))
+    by_export = Window.partitionBy("label").orderBy("export_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("label", "export_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = exports.select("label", "export_id", F.coalesce(F.sum("_units").over(by_export), F.lit(0)).alias("_earlier"))
+    offsets = counts.join(earlier, ["label", "export_id"]).select(
+        "label", "export_id", "_blk", (F.col("_earlier") + F.coalesce(F.sum("_n").over(by_block), F.lit(0))).alias("_off")
     )
     w = Window.partitionBy("label", "export_id", "_blk").orderBy("unit_pos")
     ranked = d.withColumn("_r", F.row_number().over(w) - 1).join(offsets, ["label", "export_id", "_blk"])
@@ -161,27 +160,20 @@ def fit_diagonal(
     return DiagonalModel(chosen, center, scale, weight, offset, intercept)
 
 
-def weights_frame(spark: SparkSession, models: dict[int, DiagonalModel], centers: list[float]) -> DataFrame:
-    """(fold, pos, a, b, intercept): score contribution a * (value - center) + b for each feature."""
-    rows = []
-    for fold, m in models.items():
-        if m is None:
-            continue
-        for i, p in enumerate(m.positions):
-            # weight * ((x - mean) / sd - offset), with x measured around the global centre
-            a = m.weight[i] / m.scale[i]
-            b = m.weight[i] * ((centers[p] - m.center[i]) / m.scale[i] - m.offset[i])
-            rows.append((fold, p, a, b, m.intercept))
-    return spark.createDataFrame(rows, "fold bigint, pos bigint, a double, b double, intercept double")
-
+def fail_score(models: dict[int, DiagonalModel | None], group: str = "fold") -> F.Column:
+    """The log-odds of failing without the prior term, by the model of the row's group; NULL without one.
 
-def discriminant_scores(rows: DataFrame, weights: DataFrame, centers: list[float], keys: list[str], group: str = "fold") -> DataFrame:
-    """*keys, group, score (log-odds of failing without the prior term) per row."""
-    long = to_long(rows, [*keys, group], "sensors")
-    c = F.array(*[F.lit(float(x)) for x in centers])
-    # Bounded broadcast: folds x features rows.
-    joined = long.join(F.broadcast(weights), [group, "pos"])
-    contrib = F.col("a") * (F.col("value") - F.get(c, F.col("pos").cast("int"))) + F.col("b")
-    return joined.groupBy(*keys, group).agg(
-        F.sum(contrib).alias("score"), F.first("intercept").alias("intercept")
-    )
+    Models are constant arrays, at most ``folds x features`` numbers, so a unit
+    is scored where it lies.
+    """
+    score = F.lit(None).cast("double")
+    for fold, model in models.items():
+        if model is None:
+            continue
+        step = [w / s for w, s in zip(model.weight, model.scale)]
+        shift = -sum(a * c + w * o for a, c, w, o in zip(step, model.center, model.weight, model.offset))
+        positions, steps = F.array(*map(F.lit, model.positions)), F.array(*map(F.lit, step))
+        terms = F.zip_with(positions, steps, lambda p, a: a * F.get(F.col("sensors"), p))
+        total = F.aggregate(terms, F.lit(float(shift)), lambda total, term: total + term)
+        score = F.when(F.col(group) == fold, total).otherwise(score)
+    return score

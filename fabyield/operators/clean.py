@@ -59,6 +59,12 @@ def kept_positions(ratios: dict[int, float], max_null_ratio: float = MAX_NULL_RA
     return tuple(j for j in sorted(ratios) if ratios[j] is not None and ratios[j] < max_null_ratio)
 
 
+def null_shares(units: DataFrame, array_col: str = "readings") -> dict[int, float]:
+    """The missing share of each column position."""
+    counts = profile.null_ratios(profile.null_counts(units, array_col))
+    return {int(r["pos"]): r["null_ratio"] for r in counts.collect()}
+
+
 def column_medians(units: DataFrame, positions, array_col: str = "readings") -> dict[int, float]:
     """Exact median of each listed position over all units, ignoring NULLs."""
     positions = sorted(positions)
@@ -120,22 +126,3 @@ def cleaning_audit(fit: CleaningFit, spark: SparkSession) -> DataFrame:
         [(fit.width, fit.n_kept, nulls_before, nulls_after)],
         "cols_before bigint, cols_after bigint, nulls_before bigint, nulls_after bigint",
     )
-
-
-def renumber_columns(df: DataFrame, columns: list[str], prefix: str = SENSOR_PREFIX) -> DataFrame:
-    """Rename the listed columns densely to prefix0, prefix1, … in the given order."""
-    renamed = {c: f"{prefix}{k}" for k, c in enumerate(columns)}
-    return df.select(*[F.col(c).alias(renamed.get(c, c)) for c in df.columns])
-
-
-def rename_columns(df: DataFrame, names: list[str], keep: tuple[str, ...] = ("export_id", "unit_pos")) -> DataFrame:
-    """Rename the non-key columns by position; a wrong count is an error."""
-    others = [c for c in df.columns if c not in keep]
-    if len(others) != len(names):
-        raise ValueError(f"expected {len(others)} names, got {len(names)}")
-    mapping = dict(zip(others, names))
-    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
-
-
-def select_by_prefix(df: DataFrame, prefix: str = SENSOR_PREFIX) -> DataFrame:
-    return df.select(*[c for c in df.columns if c.startswith(prefix)])

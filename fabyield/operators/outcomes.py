@@ -37,11 +37,6 @@ def outcome_aggs(label: str = "label") -> list[Column]:
     ]
 
 
-def split_by_outcome(df: DataFrame, label: str = "label"):
-    """(passed rows, failed rows); other and missing labels fall in neither."""
-    return df.where(is_pass(F.col(label))), df.where(is_fail(F.col(label)))
-
-
 def aggregate_by(df: DataFrame, key: Column | str, agg: Column, name: str = "value") -> DataFrame:
     """Group by ``key`` and apply one aggregate expression (built-in or pandas UDF)."""
     return df.groupBy(key).agg(agg.alias(name))
@@ -62,23 +57,6 @@ def yield_by_month(rows: DataFrame, ts: str = "timestamp", label: str = "label")
     return yield_by_group(dated, [month_label(F.col(ts)).alias("month")], label)
 
 
-def outcome_counts(rows: DataFrame, label: str = "label") -> DataFrame:
-    """total_pass and total_fail in one row."""
-    lab = F.col(label)
-    return rows.agg(
-        F.count_if(is_pass(lab)).alias("total_pass"), F.count_if(is_fail(lab)).alias("total_fail")
-    )
-
-
-def overall_yield(rows: DataFrame, label: str = "label") -> DataFrame:
-    lab = F.col(label)
-    return rows.agg(pct(F.count_if(is_pass(lab)), F.count("*")).alias("yield_rate_pct"))
-
-
-def time_range(rows: DataFrame, ts: str = "timestamp") -> DataFrame:
-    return rows.agg(F.min(ts).alias("date_start"), F.max(ts).alias("date_end"))
-
-
 def yield_summary(rows: DataFrame, n_sensors: int, label: str = "label", ts: str = "timestamp") -> DataFrame:
     """The one-row production summary.
 

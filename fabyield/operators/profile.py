@@ -27,11 +27,6 @@ def to_long(units: DataFrame, keys: list[str], array_col: str = "readings") -> D
     ).withColumn("pos", F.col("pos").cast("bigint"))
 
 
-def null_mask(units: DataFrame, array_col: str = "readings") -> DataFrame:
-    """Adds ``missing``: a boolean per position, true where the reading is NULL."""
-    return units.withColumn("missing", F.transform(array_col, lambda v: v.isNull()))
-
-
 def null_counts(units: DataFrame, array_col: str = "readings") -> DataFrame:
     """Per column position: pos, column, n_missing, n_units."""
     return (

@@ -5,50 +5,27 @@ sensor has billions of readings. ``exact_medians`` instead selects order
 statistics by narrowing a value bracket per key:
 
 1. One aggregate gives each key's count, min and max.
-2. While a bracket still holds more than ``max_exact`` values, a histogram
-   of equal-width buckets over the bracket is aggregated (partial
-   aggregation, fixed-size state). A running count inside each key's at most
-   ``buckets`` bucket rows finds the bucket that holds the target rank, and
-   that bucket's own min and max become the new bracket. A bucket whose min
-   equals its max resolves the rank at once.
-3. The at most ``max_exact`` values left in a bracket are sorted in one group
-   and the target rank is read off.
-
-Only per-key brackets (a few rows per sensor) ever reach the driver. The
-answer is exact: the mean of the two middle values for an even count.
+2. While a bracket holds different values, a histogram of equal-width buckets
+   over it is aggregated (partial aggregation, fixed-size state). The bucket
+   that holds the target rank is picked by a running count, and its own min and
+   max become the new bracket.
+
+Each round leaves at most one bucket's values, so few rounds are needed, and
+no group of values is ever gathered. One row per key and rank reaches the
+driver in a round. The answer is exact: the mean of the two middle values for an
+even count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MAX_EXACT = 1 << 16
-BUCKETS = 512
-MAX_ROUNDS = 64
-
-_BRACKET_SCHEMA = T.StructType(
-    [
-        T.StructField("k", T.LongType()),
-        T.StructField("bid", T.LongType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ]
-)
-
-
-def _brackets_frame(spark, rows):
-    return spark.createDataFrame(rows, _BRACKET_SCHEMA)
+BUCKETS = 1024
 
 
 def order_statistics(
-    values: DataFrame,
-    key: str,
-    value: str,
-    ranks_for_count,
-    max_exact: int = MAX_EXACT,
-    buckets: int = BUCKETS,
+    values: DataFrame, key: str, value: str, ranks_for_count, buckets: int = BUCKETS
 ) -> dict[int, dict[int, float]]:
     """Exact order statistics per key.
 
@@ -61,88 +38,34 @@ def order_statistics(
     vals = values.select(
         F.col(key).cast("bigint").alias("k"), F.col(value).cast("double").alias("v")
     ).where(F.col("v").isNotNull())
-    stats = vals.groupBy("k").agg(
-        F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).collect()
-
-    # One open target per (key, rank): bracket [lo, hi], values below it, values inside it.
-    targets = {}
-    result: dict[int, dict[int, float]] = {}
-    for row in stats:
-        k, n = int(row["k"]), int(row["n"])
-        result[k] = {}
-        for r in sorted(set(ranks_for_count(n))):
-            if row["lo"] == row["hi"]:
-                result[k][r] = float(row["lo"])
-            else:
-                targets[(k, r)] = dict(lo=row["lo"], hi=row["hi"], below=0, inside=n)
-
-    for _ in range(MAX_ROUNDS):
-        wide = {t: s for t, s in targets.items() if s["inside"] > max_exact}
-        if not wide:
+    stats = vals.groupBy("k").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+
+    result: dict[int, dict[int, float]] = {int(row["k"]): {} for row in stats}
+    # Each open target: key, rank, bracket [lo, hi], and its rank among the bracket's values.
+    targets = [(int(s["k"]), r, s["lo"], s["hi"], r) for s in stats for r in sorted(set(ranks_for_count(int(s["n"]))))]
+    while targets:
+        for k, r, lo, hi, _ in targets:
+            if lo == hi:
+                result[k][r] = float(lo)
+        targets = [t for t in targets if t[2] != t[3]]
+        if not targets:
             break
-        # Brackets are shared by the ranks of a key that fall in the same one.
-        bracket_ids = {}
-        for (k, r), s in wide.items():
-            bracket_ids.setdefault((k, s["lo"], s["hi"]), len(bracket_ids))
-        br = _brackets_frame(
-            spark, [(k, bid, lo, hi) for (k, lo, hi), bid in bracket_ids.items()]
-        )
-        # Bounded broadcast: at most two brackets per key (sensor).
-        inside = vals.join(F.broadcast(br), "k").where(F.col("v").between(F.col("lo"), F.col("hi")))
-        bucket = F.least(
-            F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(buckets)),
-            F.lit(buckets - 1),
-        ).cast("bigint")
-        hist = inside.groupBy("bid", bucket.alias("b")).agg(
-            F.count("*").alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
-        )
-        w = Window.partitionBy("bid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0))).collect()
-        per_bracket: dict[int, list] = {}
-        for h in hist:
-            per_bracket.setdefault(int(h["bid"]), []).append(h)
-        for (k, r), s in wide.items():
-            bid = bracket_ids[(k, s["lo"], s["hi"])]
-            offset = r - s["below"]
-            for h in per_bracket.get(bid, []):
-                if h["before"] <= offset < h["before"] + h["c"]:
-                    s["lo"], s["hi"] = h["bmin"], h["bmax"]
-                    s["below"] += int(h["before"])
-                    s["inside"] = int(h["c"])
-                    break
-            if s["lo"] == s["hi"]:
-                result[k][r] = float(s["lo"])
-                del targets[(k, r)]
-
-    if targets:
-        bracket_ids = {}
-        for (k, r), s in targets.items():
-            bracket_ids.setdefault((k, s["lo"], s["hi"]), len(bracket_ids))
-        br = _brackets_frame(
-            spark, [(k, bid, lo, hi) for (k, lo, hi), bid in bracket_ids.items()]
-        )
-        # Each group holds at most max_exact values by construction.
-        sorted_groups = (
-            vals.join(F.broadcast(br), "k")
-            .where(F.col("v").between(F.col("lo"), F.col("hi")))
-            .groupBy("bid")
-            .agg(F.sort_array(F.collect_list("v")).alias("arr"))
-        )
-        wanted = spark.createDataFrame(
-            [
-                (bracket_ids[(k, s["lo"], s["hi"])], k, r, r - s["below"])
-                for (k, r), s in targets.items()
-            ],
-            "bid long, k long, r long, offset long",
+        wanted = spark.createDataFrame(targets, "k bigint, r bigint, lo double, hi double, offset bigint")
+        # Bounded broadcast: a few ranks per key (sensor).
+        inside = vals.join(F.broadcast(wanted), "k").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        # Halves keep the width of the widest brackets finite.
+        share = (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        bucket = F.when(F.col("v") == F.col("hi"), F.lit(buckets)).otherwise(F.floor(share * F.lit(buckets)))
+        histogram = inside.groupBy("k", "r", "offset", bucket.cast("bigint").alias("b")).agg(
+            F.count("*").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")
         )
-        picked = (
-            sorted_groups.join(F.broadcast(wanted), "bid")
-            .select("k", "r", F.element_at("arr", F.col("offset").cast("int") + 1).alias("v"))
-            .collect()
+        upto = F.sum("c").over(Window.partitionBy("k", "r").orderBy("b"))
+        picked = histogram.withColumn("before", upto - F.col("c")).where(
+            (F.col("before") <= F.col("offset")) & (F.col("offset") < F.col("before") + F.col("c"))
         )
-        for p in picked:
-            result[int(p["k"])][int(p["r"])] = float(p["v"])
+        targets = [
+            (int(p["k"]), int(p["r"]), p["lo"], p["hi"], int(p["offset"] - p["before"])) for p in picked.collect()
+        ]
     return result
 
 
@@ -150,11 +73,9 @@ def _median_ranks(n: int) -> list[int]:
     return [(n - 1) // 2, n // 2] if n > 0 else []
 
 
-def exact_medians(
-    values: DataFrame, key: str, value: str, max_exact: int = MAX_EXACT, buckets: int = BUCKETS
-) -> dict[int, float]:
+def exact_medians(values: DataFrame, key: str, value: str, buckets: int = BUCKETS) -> dict[int, float]:
     """Exact median of ``value`` per integer ``key``: the middle value, or the mean of the two."""
-    stats = order_statistics(values, key, value, _median_ranks, max_exact, buckets)
+    stats = order_statistics(values, key, value, _median_ranks, buckets)
     medians = {}
     for k, picked in stats.items():
         if picked:

@@ -1,13 +1,11 @@
 """Relief feature weights from nearest same-class and other-class neighbours.
 
-Relief scores a sensor by how much more it differs, on a reference unit, from
-the nearest unit of the other class (the miss) than from the nearest unit of
-its own class (the hit), in units of the sensor's range. References are the
-``m`` units with the smallest key hash: a fixed, reproducible sample, as
-Relief prescribes. Their readings (``m x K`` values) are broadcast; every
-task measures its own rows against each reference with NumPy and keeps only
-its nearest hit and miss per reference, so at most ``2m`` rows per task are
-shuffled, and the global nearest come from a plain min-by aggregate.
+Relief scores a sensor by how much more a unit differs on it from the nearest
+unit of the other class (the miss) than from the nearest unit of its own class
+(the hit), in units of the sensor's range. Every labelled unit counts. Its
+neighbours are looked for in a block of units dealt out by a hash of their keys,
+so a block is a random sample of the data, each task compares a bounded
+number of units, and the work grows with the data and not with its square.
 """
 
 from __future__ import annotations
@@ -17,58 +15,42 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-N_REFERENCES = 100
+# Units in a block, on average: enough for rare fails to have neighbours of their own class.
+BLOCK_UNITS = 1024
 
 
-def relief_weights(rows: DataFrame, ranges: list[float], m: int = N_REFERENCES) -> np.ndarray:
-    """Relief weight per sensor of ``rows`` (export_id, unit_pos, sensors, label in -1/1)."""
-    spark = rows.sparkSession
-    k = len(ranges)
-    scale = np.array([r if r and r > 0 else np.inf for r in ranges], dtype=np.float64)
-    keyed = rows.withColumn("_h", F.xxhash64("export_id", "unit_pos"))
-    refs = keyed.orderBy("_h", "export_id", "unit_pos").limit(m).collect()
-    if not refs:
-        return np.zeros(k)
-    ref_x = np.array([r["sensors"] for r in refs], dtype=np.float64)
-    ref_y = np.array([r["label"] for r in refs])
-    ref_key = [(r["export_id"], r["unit_pos"]) for r in refs]
-    shared = spark.sparkContext.broadcast((ref_x, ref_y, ref_key, scale))
+def block_weights(readings: np.ndarray, labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, int]:
+    """Summed miss minus hit differences per sensor, and the number of units that have both neighbours."""
+    scaled = readings / scale
+    total, units = np.zeros(readings.shape[1]), 0
+    for i, unit in enumerate(scaled):
+        apart = np.abs(scaled - unit)
+        distance = apart.sum(axis=1)
+        distance[i] = np.inf
+        same = labels == labels[i]
+        hit, miss = np.where(same, distance, np.inf), np.where(same, np.inf, distance)
+        if np.isfinite(hit.min()) and np.isfinite(miss.min()):
+            total += apart[miss.argmin()] - apart[hit.argmin()]
+            units += 1
+    return total, units
 
-    def nearest(batches):
-        rx, ry, rk, sc = shared.value
-        best = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["sensors"].to_numpy()).astype(np.float64)
-            y = pdf["label"].to_numpy()
-            keys = list(zip(pdf["export_id"].to_numpy(), pdf["unit_pos"].to_numpy()))
-            d = (np.abs(x[:, None, :] - rx[None, :, :]) / sc).sum(axis=2)
-            for j in range(len(rx)):
-                for hit in (True, False):
-                    mask = (y == ry[j]) if hit else (y != ry[j])
-                    own = np.array([kk == rk[j] for kk in keys])
-                    mask = mask & ~own
-                    if not mask.any():
-                        continue
-                    i = int(np.flatnonzero(mask)[np.argmin(d[mask, j])])
-                    cand = (float(d[i, j]), int(keys[i][0]), int(keys[i][1]), x[i].tolist())
-                    if (j, hit) not in best or cand[:3] < best[(j, hit)][:3]:
-                        best[(j, hit)] = cand
-        if best:
-            yield pd.DataFrame(
-                [(j, hit, c[0], c[1], c[2], c[3]) for (j, hit), c in best.items()],
-                columns=["ref", "hit", "dist", "export_id", "unit_pos", "sensors"],
-            )
 
-    schema = "ref long, hit boolean, dist double, export_id long, unit_pos long, sensors array<double>"
-    found = rows.select("export_id", "unit_pos", "sensors", "label").mapInPandas(nearest, schema)
-    picked = found.groupBy("ref", "hit").agg(
-        F.min(F.struct("dist", "export_id", "unit_pos", "sensors")).alias("b")
-    ).select("ref", "hit", F.col("b.sensors").alias("sensors")).collect()
-    weights = np.zeros(k)
-    for p in picked:
-        diff = np.abs(ref_x[p["ref"]] - np.array(p["sensors"], dtype=np.float64)) / scale
-        weights += -diff if p["hit"] else diff
-    shared.unpersist()
-    return weights / len(refs)
+def relief_weights(rows: DataFrame, ranges: list[float], block_units: int = BLOCK_UNITS) -> np.ndarray:
+    """Relief weight per sensor of ``rows`` (export_id, unit_pos, sensors, label in -1/1)."""
+    scale = np.array([r if r and r > 0 else np.inf for r in ranges], dtype=np.float64)
+    blocks = -(-rows.count() // block_units)
+    if not blocks:
+        return np.zeros(len(ranges))
+
+    def weigh(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["export_id", "unit_pos"])
+        total, units = block_weights(np.vstack(block["sensors"].to_numpy()), block["label"].to_numpy(), scale)
+        return pd.DataFrame({"pos": np.arange(len(total)), "weight": total, "units": units})
+
+    dealt = F.pmod(F.xxhash64("export_id", "unit_pos"), F.lit(blocks)).alias("block")
+    found = rows.select("export_id", "unit_pos", "sensors", "label").groupBy(dealt)
+    sums = found.applyInPandas(weigh, "pos long, weight double, units long").groupBy("pos")
+    weights = np.zeros(len(ranges))
+    for r in sums.agg(F.sum("weight").alias("weight"), F.sum("units").alias("units")).collect():
+        weights[r["pos"]] = r["weight"] / max(1, r["units"])
+    return weights

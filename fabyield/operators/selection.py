@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-# A candidate whose residual norm falls below this share of its original norm is skipped.
-RESIDUAL_TOLERANCE = 1e-9
+# A candidate whose residual norm falls below this share of its original norm is
+# skipped. Cross-products hold squared norms in double precision, which resolves
+# shares of about 1e-7; below that a residual is rounding noise.
+RESIDUAL_TOLERANCE = 1e-6
 
 
 def correlated_pairs(g: np.ndarray, varies: list[bool], min_abs_r: float) -> list[tuple[int, int, float]]:
@@ -27,7 +29,7 @@ def correlated_pairs(g: np.ndarray, varies: list[bool], min_abs_r: float) -> lis
 
 
 def forward_selection(
-    g: np.ndarray, candidates: list[int], steps: int, tolerance: float = RESIDUAL_TOLERANCE
+    g: np.ndarray, candidates: list[int], steps: int, n_rows: int, tolerance: float = RESIDUAL_TOLERANCE
 ) -> list[tuple[int, float]]:
     """Gram-Schmidt forward selection against the last variable of ``g`` (the outcome).
 
@@ -35,21 +37,24 @@ def forward_selection(
     outcome. Each step picks the candidate whose residual (after projecting
     out all chosen residuals) explains the most remaining outcome variation,
     score = (x.y)^2 / ((x.x)(y.y)), ties to the smaller position; then every
-    residual is made orthogonal to the chosen one. Returns (position, score).
+    residual is made orthogonal to the chosen one. ``n_rows`` centred rows span
+    ``n_rows - 1`` directions, so there are no more steps than that. Returns
+    (position, score).
     """
     r = g.astype(np.float64).copy()
     y = g.shape[0] - 1
     original = np.diag(g).copy()
     remaining = [c for c in candidates]
     chosen: list[tuple[int, float]] = []
-    for _ in range(steps):
+    for _ in range(min(steps, n_rows - 1)):
         best, best_score = None, -1.0
         for c in remaining:
             rc = r[c, c]
             if rc <= 0 or np.sqrt(rc) < tolerance * np.sqrt(original[c]):
                 continue
             ry = r[y, y]
-            score = 0.0 if ry <= 0 else float(r[c, y] ** 2 / (rc * ry))
+            explained = ry <= tolerance**2 * original[y]
+            score = 0.0 if explained else min(1.0, float(r[c, y] ** 2 / (rc * ry)))
             if score > best_score:
                 best, best_score = c, score
         if best is None:

@@ -25,6 +25,16 @@ def sensor_long(rows: DataFrame, keys: list[str], extra: list[str] = ()) -> Data
     return to_long(rows.where(F.col("sensors").isNotNull()), [*keys, *extra], "sensors")
 
 
+def exact_mean(value: Column) -> Column:
+    """The mean, which is the value itself where all are equal, whatever rounding and partitions do to the sum."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
+def exact_std(value: Column) -> Column:
+    """The sample standard deviation, exactly 0 where two or more values are all equal."""
+    return F.when((F.count(value) > 1) & (F.min(value) == F.max(value)), F.lit(0.0)).otherwise(F.stddev_samp(value))
+
+
 def labelled(rows: DataFrame) -> DataFrame:
     """Rows with sensors whose label is pass (-1) or fail (1)."""
     return rows.where(F.col("sensors").isNotNull() & F.col("label").isin(-1, 1))
@@ -41,8 +51,8 @@ def class_statistics(rows: DataFrame, group: list[str] = ()) -> DataFrame:
     return long.groupBy(*group, "pos").agg(
         F.count(vp).alias("n_pass"),
         F.count(vf).alias("n_fail"),
-        F.avg(vp).alias("mean_pass"),
-        F.avg(vf).alias("mean_fail"),
+        exact_mean(vp).alias("mean_pass"),
+        exact_mean(vf).alias("mean_fail"),
         F.var_samp(vp).alias("var_pass"),
         F.var_samp(vf).alias("var_fail"),
         F.count(v).alias("n"),
@@ -67,8 +77,8 @@ def class_means(rows: DataFrame) -> DataFrame:
     return long.groupBy("pos").agg(
         F.count(vp).alias("n_pass"),
         F.count(vf).alias("n_fail"),
-        F.avg(vp).alias("mean_pass"),
-        F.avg(vf).alias("mean_fail"),
+        exact_mean(vp).alias("mean_pass"),
+        exact_mean(vf).alias("mean_fail"),
     ).select(
         sensor_name(F.col("pos")).alias("sensor"),
         F.col("pos").alias("position"),
@@ -166,8 +176,8 @@ def sensor_moments(rows: DataFrame) -> DataFrame:
     v = F.col("value")
     return long.groupBy("pos").agg(
         F.count("*").alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+        exact_mean(v).alias("mean"),
+        exact_std(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     ).select(sensor_name(F.col("pos")).alias("sensor"), "n", "mean", "std", "min", "max", F.col("pos").alias("position"))

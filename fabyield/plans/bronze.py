@@ -6,18 +6,18 @@ Rules:
 * Repeated rows (same file and line number) count once; blank lines are not
   units; ``unit_pos`` numbers the unit lines of a file from 0.
 * N is the token count of an export's first matrix unit line. An export is
-  rejected whole, and quarantined with its reasons, when a matrix line has
-  more than N tokens, a token is neither a number nor a missing spelling, its
-  N differs from that of the smallest export id, or a label line is not an
-  integer followed by a quoted dd/MM/yyyy HH:mm:ss time.
+  rejected whole when a matrix line has more than N tokens, a token is neither
+  a number nor a missing spelling, or its N differs from that of the smallest
+  export id. An unreadable label line is listed with the faults but rejects
+  nothing.
 * Readings are doubles; missing spellings and absent trailing tokens are NULL.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
@@ -27,23 +27,59 @@ from fabyield.sources.landing import (
     LABELS,
     MATRIX,
     Landing,
-    broadcast_if_small,
     current_files,
     current_unit_lines,
+    landing_state,
 )
 from fabyield.session import checkpoint
 from fabyield.sources.storage import write_table
 
 
-@dataclass
 class Bronze:
-    """Parsed bronze units of one landing state (lazy frames plus the fitted width)."""
+    """The parsed units of one landing state.
 
-    current: DataFrame  # current files
-    matrix_units: DataFrame  # every current matrix unit: export_id, file_id, line_no, line, unit_pos, toks, n_tokens, bad
-    label_units: DataFrame  # every current label unit: export_id, file_id, line_no, line, unit_pos, label, time_text, bad
-    verdicts: DataFrame  # export_id, width, reasons, accepted
-    width: int | None  # N of the accepted matrix
+    Each part is built when it is first used and kept in the shared work folder
+    after that. Reports that need only labels never read the matrix, and
+    several reports on one landing state parse its text once.
+    """
+
+    def __init__(self, landing: Landing):
+        self.landing = landing
+        self.fits: dict = {}  # cleaning fits and silver rows built on these units, by their settings
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """The current files."""
+        return checkpoint(current_files(self.landing.files), "current-files")
+
+    @cached_property
+    def matrix_units(self) -> DataFrame:
+        """Every current matrix unit: export_id, file_id, line_no, unit_pos, n_tokens, bad, and values at the line's own width."""
+        units = mx.tokenized(current_unit_lines(self.landing, MATRIX, self.current))
+        return checkpoint(units.withColumn("values", F.transform("toks", text.reading)).drop("line", "toks"), "matrix-units")
+
+    @cached_property
+    def label_units(self) -> DataFrame:
+        """Every current label unit: export_id, file_id, line_no, line, unit_pos, label, time_text, bad."""
+        return checkpoint(label_src.label_fields(current_unit_lines(self.landing, LABELS, self.current)), "label-units")
+
+    @cached_property
+    def widths(self) -> DataFrame:
+        return checkpoint(mx.export_widths(self.matrix_units), "export-widths")
+
+    @cached_property
+    def width(self) -> int | None:
+        """N of the accepted matrix."""
+        return mx.reference_width(self.widths)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Per export in the registry: export_id, width, reasons, accepted."""
+        reasons = mx.matrix_reasons(self.widths, self.width)
+        none = F.array().cast("array<string>")
+        found = self.current.select("export_id").distinct().join(reasons, "export_id", "left")
+        found = found.withColumn("reasons", F.coalesce("reasons", none)).withColumn("accepted", F.size("reasons") == 0)
+        return checkpoint(found, "verdicts")
 
     @property
     def accepted_ids(self) -> DataFrame:
@@ -53,9 +89,8 @@ class Bronze:
     def sensors(self) -> DataFrame:
         """Matrix units of accepted exports: export_id, file_id, unit_pos, n_tokens, readings."""
         units = self.matrix_units.join(self.accepted_ids, "export_id", "left_semi")
-        units = units.withColumn("toks", text.tokens(F.col("line")))
-        return mx.with_readings(units, self.width or 0).select(
-            "export_id", "file_id", "unit_pos", "n_tokens", "toks", "readings"
+        return units.select(
+            "export_id", "file_id", "unit_pos", "n_tokens", text.padded(F.col("values"), self.width or 0).alias("readings")
         )
 
     @property
@@ -65,53 +100,36 @@ class Bronze:
             "export_id", "file_id", "unit_pos", "label", "time_text"
         )
 
-
-def export_verdicts(current: DataFrame, matrix_units: DataFrame, label_units: DataFrame):
-    """Per export in the registry: width, rejection reasons, accepted; and the width N."""
-    widths = mx.export_widths(matrix_units)
-    n_ref = mx.reference_width(widths)
-    reasons = mx.matrix_reasons(widths, n_ref)
-    bad_labels = label_units.groupBy("export_id").agg(F.count_if("bad").alias("_bad_labels"))
-    exports = current.select("export_id").distinct()
-    verdicts = (
-        exports.join(reasons, "export_id", "left")
-        .join(bad_labels, "export_id", "left")
-        .select(
-            "export_id",
-            "width",
-            F.array_compact(
-                F.concat(
-                    F.coalesce(F.col("reasons"), F.array().cast("array<string>")),
-                    F.array(F.when(F.col("_bad_labels") > 0, F.lit(mx.BAD_LABEL))),
-                )
-            ).alias("reasons"),
+    @property
+    def tokens(self) -> DataFrame:
+        """The accepted units' text as it was spelled: export_id, file_id, n_tokens, toks."""
+        lines = self.landing.matrix_lines.select("file_id", "line_no", "line")
+        return (
+            self.matrix_units.select("export_id", "file_id", "line_no", "n_tokens")
+            .join(self.accepted_ids, "export_id", "left_semi")
+            .join(lines.dropDuplicates(["file_id", "line_no"]), ["file_id", "line_no"])
+            .select("export_id", "file_id", "n_tokens", text.tokens(F.col("line")).alias("toks"))
         )
-        .withColumn("accepted", F.size("reasons") == 0)
-    )
-    return verdicts, n_ref
 
 
 def parse_bronze(landing: Landing) -> Bronze:
-    """Parse the landing state into bronze units.
+    """The bronze units of a landing state; nothing is read before a part is used."""
+    return Bronze(landing)
 
-    The current-file registry, the numbered unit lines of both kinds and the
-    per-export verdicts are written once to the shared work folder, so the
-    text is scanned and ranked once however many reports read it, and the
-    small tables carry real size statistics for the join planner.
-    """
-    current = checkpoint(current_files(landing.files), "current-files")
-    matrix_units = checkpoint(
-        mx.tokenized(current_unit_lines(landing, MATRIX, current)).drop("toks"), "matrix-units"
-    )
-    label_units = checkpoint(
-        label_src.label_fields(current_unit_lines(landing, LABELS, current)), "label-units"
-    )
-    verdicts, n_ref = export_verdicts(current, matrix_units, label_units)
-    return Bronze(current, matrix_units, label_units, checkpoint(verdicts, "verdicts"), n_ref)
+
+_shared: dict[tuple, Bronze] = {}
+
+
+def shared_bronze(spark: SparkSession, root: str) -> Bronze:
+    """The bronze units of the landing folder, shared by all reports of the session until a file there changes."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), landing_state(spark, root))
+    if key not in _shared:
+        _shared[key] = Bronze(Landing.read(spark, root))
+    return _shared[key]
 
 
 def quarantined_lines(bronze: Bronze) -> DataFrame:
-    """Offending lines of rejected exports: export_id, file_id, line_no, reason (one row per fault)."""
+    """Faulty lines, those that reject an export and unreadable labels: export_id, file_id, line_no, reason (one row per fault)."""
     widths = bronze.verdicts.select("export_id", F.col("width").alias("_w"))
     n_ref = F.lit(bronze.width).cast("bigint")
     m = bronze.matrix_units.join(widths, "export_id")
@@ -148,9 +166,8 @@ def raw_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def build_bronze(landing: Landing, root: str, run_id: str) -> Bronze:
+def build_bronze(bronze: Bronze, root: str, run_id: str) -> Bronze:
     """Write raw_sensors, raw_labels, the export verdicts and quarantined lines for ``run_id``."""
-    bronze = parse_bronze(landing)
     write_table(wide_sensors(bronze.sensors, bronze.width or 0), root, "bronze", "raw_sensors", run_id)
     write_table(raw_labels(bronze.labels), root, "bronze", "raw_labels", run_id)
     write_table(bronze.verdicts, root, "bronze", "export_verdicts", run_id)

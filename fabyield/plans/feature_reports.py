@@ -123,7 +123,8 @@ def top_sensors_by_month(spark: SparkSession, root: str, k: int = TOP_K) -> Data
     long = sensor_stats.sensor_long(rows.where(F.col("label").isin(-1, 1)), [], ["label", "month"])
     v, lab = F.col("value"), F.col("label")
     gaps = long.groupBy("month", "pos").agg(
-        F.avg(F.when(lab == -1, v)).alias("mp"), F.avg(F.when(lab == 1, v)).alias("mf")
+        sensor_stats.exact_mean(F.when(lab == -1, v)).alias("mp"),
+        sensor_stats.exact_mean(F.when(lab == 1, v)).alias("mf"),
     ).select(
         "month", F.col("pos").alias("position"), F.abs(F.col("mp") - F.col("mf")).alias("mean_difference")
     )
@@ -161,7 +162,7 @@ def approx_sensor_quantiles(spark: SparkSession, root: str, accuracy: int = QUAN
 def sensor_correlation_pairs(spark: SparkSession, root: str, min_abs_r: float = MIN_ABS_R) -> DataFrame:
     """sensor_a, sensor_b, r for pairs of kept sensors with |Pearson r| >= min_abs_r."""
     s = silver_of(spark, root)
-    rows = checkpoint(s.rows.where(F.col("sensors").isNotNull()).select("sensors"), "silver-sensors")
+    rows = s.rows.where(F.col("sensors").isNotNull()).select("sensors")
     m = _moments_list(Silver(rows.withColumn("label", F.lit(None)), s.fit, s.bronze, s.sensors))
     k = s.n_sensors
     centers = [float(m[i]["mean"]) if i in m and m[i]["mean"] is not None else 0.0 for i in range(k)]
@@ -179,8 +180,7 @@ def gram_schmidt_selection(spark: SparkSession, root: str, steps: int = SELECTIO
     rows = checkpoint(sensor_stats.labelled(s.rows).select("sensors", "label"), "labelled-sensors")
     k = s.n_sensors
     stats = rows.select(
-        F.avg(F.col("label").cast("double")).alias("y"),
-        *[F.avg(F.col("sensors")[i]).alias(f"m{i}") for i in range(0)],
+        F.avg(F.col("label").cast("double")).alias("y"), F.count("*").alias("n")
     ).collect()[0]
     long = sensor_stats.sensor_long(rows, [])
     mom = {
@@ -191,7 +191,7 @@ def gram_schmidt_selection(spark: SparkSession, root: str, steps: int = SELECTIO
     varies = [i for i in range(k) if i in mom and mom[i]["lo"] < mom[i]["hi"]]
     y_mean = stats["y"] if stats["y"] is not None else 0.0
     g = gram.cross_products(rows, centers + [float(y_mean)], with_label=True)
-    chosen = selection.forward_selection(g, varies, steps)
+    chosen = selection.forward_selection(g, varies, steps, stats["n"])
     return spark.createDataFrame(
         [(i + 1, _name(p), float(sc)) for i, (p, sc) in enumerate(chosen)], "step bigint, sensor string, score double"
     )
@@ -217,12 +217,8 @@ def fail_classifier_cv(
     centers = _centers(rows, k)
     stats = classify.class_sums(rows, centers, "fold")
     models = {f: classify.fit_diagonal(stats, centers, n_features, exclude=f) for f in range(n_folds)}
-    weights = classify.weights_frame(spark, models, centers)
-    scores = classify.discriminant_scores(rows, weights, centers, KEYS)
     # Equal priors: a balanced decision, which is what the balanced error rate rewards.
-    pred = rows.select(*KEYS, "fold", "label").join(scores, [*KEYS, "fold"], "left").withColumn(
-        "pred_fail", F.coalesce(F.col("score") > 0, F.lit(False))
-    )
+    pred = rows.withColumn("pred_fail", F.coalesce(classify.fail_score(models) > 0, F.lit(False)))
     folds = spark.range(n_folds).select(F.col("id").alias("fold"))
     per = pred.groupBy("fold").agg(
         F.count("*").alias("n_test"),
@@ -268,14 +264,11 @@ def unit_fail_scores(
     )
     if model is None:
         return scored.select(*KEYS, F.lit(0.5).alias("p_fail"))
-    weights = classify.weights_frame(spark, {0: model}, centers)
-    logit = classify.discriminant_scores(scored, weights, centers, KEYS)
-    return scored.select(*KEYS, "fold").join(logit, [*KEYS, "fold"], "left").select(
-        *KEYS, (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("score") + F.col("intercept"))))).alias("p_fail")
-    )
+    odds = classify.fail_score({0: model}) + F.lit(model.intercept)
+    return scored.select(*KEYS, (F.lit(1.0) / (F.lit(1.0) + F.exp(-odds))).alias("p_fail"))
 
 
-def relief_ranking(spark: SparkSession, root: str, references: int = relief.N_REFERENCES) -> DataFrame:
+def relief_ranking(spark: SparkSession, root: str) -> DataFrame:
     """sensor, weight, rank: Relief weights of the kept sensors that vary, largest first."""
     s = silver_of(spark, root)
     rows = checkpoint(_labelled_rows(s).select(*KEYS, "sensors", "label"), "relief-rows")
@@ -284,7 +277,7 @@ def relief_ranking(spark: SparkSession, root: str, references: int = relief.N_RE
     rng = {int(r["pos"]): (r["lo"], r["hi"]) for r in long.groupBy("pos").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
     ranges = [float(rng[i][1] - rng[i][0]) if i in rng else 0.0 for i in range(k)]
-    w = relief.relief_weights(rows, ranges, references) if k else np.zeros(0)
+    w = relief.relief_weights(rows, ranges) if k else np.zeros(0)
     varying = [i for i in range(k) if ranges[i] > 0]
     scored = sorted(((float(w[i]), i) for i in varying), key=lambda t: (-t[0], t[1]))
     return spark.createDataFrame(

@@ -30,7 +30,7 @@ class GoldReports:
 
 
 def gold_reports(rows: DataFrame, n_sensors: int, k: int = TOP_K) -> GoldReports:
-    monthly = outcomes.yield_by_month(rows).select("month", "yield_rate_pct")
+    monthly = outcomes.yield_by_month(rows).select("month", "yield_rate_pct").orderBy("month")
     ranked = sensor_stats.rank_sensors(sensor_stats.class_means(rows))
     top = sensor_stats.top_sensors(ranked, k).orderBy("rank").select("sensor", "mean_difference")
     summary = outcomes.yield_summary(rows, n_sensors)
@@ -44,7 +44,3 @@ def build_gold(rows: DataFrame, n_sensors: int, root: str, run_id: str, k: int =
     write_table(reports.sensor_correlation, root, "gold", "gold_sensor_correlation", run_id)
     write_table(reports.summary, root, "gold", "gold_summary", run_id)
     return reports
-
-
-def sorted_months(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("month"))

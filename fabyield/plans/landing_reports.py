@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
-from fabyield.functions.text import parse_time_strict
-from fabyield.plans.bronze import Bronze, build_bronze, parse_bronze, quarantined_lines
+from fabyield.plans.bronze import Bronze, build_bronze, quarantined_lines, shared_bronze
 from fabyield.plans.yield_reports import warehouse_root
 from fabyield.sources import labels as label_src
 from fabyield.sources import matrix as mx
@@ -135,8 +134,9 @@ def validation_report(b: Bronze, landing: Landing) -> DataFrame:
     per_file = None
     for kind, lines in _kinds(landing):
         reg = b.current.where(F.col("kind") == kind).select("file_id", "export_id", "declared_lines")
-        s = _line_stats(lines.join(reg.select("file_id"), "file_id", "left_semi")).join(reg, "file_id")
-        s = s.withColumn("kind", F.lit(kind))
+        s = _line_stats(lines.join(reg.select("file_id"), "file_id", "left_semi"))
+        # A file without lines has no units, which its declared number may contradict.
+        s = reg.join(s, "file_id", "left").na.fill(0, ["rows", "distinct_lines", "units"]).withColumn("kind", F.lit(kind))
         per_file = s if per_file is None else per_file.unionByName(s)
     files = per_file.groupBy("export_id").agg(
         F.sum(F.when(F.col("kind") == MATRIX, F.col("units"))).alias("matrix_units"),
@@ -175,7 +175,7 @@ def validation_report(b: Bronze, landing: Landing) -> DataFrame:
 def export_validation(spark: SparkSession, root: str) -> DataFrame:
     """The validation report of every export's current file pair, written as a table."""
     landing = Landing.read(spark, root)
-    report = validation_report(parse_bronze(landing), landing)
+    report = validation_report(shared_bronze(spark, root), landing)
     wh, run_id = warehouse_root(spark), new_run_id()
     write_table(report, wh, "bronze", "export_validation", run_id)
     return spark.read.parquet(f"{wh}/bronze/export_validation/run={run_id}")
@@ -183,7 +183,7 @@ def export_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def bad_export_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """export_id, file_id, line_no, reason of every offending line; written as a table."""
-    b = parse_bronze(Landing.read(spark, root))
+    b = shared_bronze(spark, root)
     wh, run_id = warehouse_root(spark), new_run_id()
     write_table(quarantined_lines(b), wh, "bronze", "quarantine", run_id)
     return spark.read.parquet(f"{wh}/bronze/quarantine/run={run_id}")
@@ -191,7 +191,7 @@ def bad_export_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_alignment_gaps(spark: SparkSession, root: str) -> DataFrame:
     """export_id, unit_pos, side ('matrix_only' or 'labels_only') for unpaired units."""
-    b = parse_bronze(Landing.read(spark, root))
+    b = shared_bronze(spark, root)
     m = b.matrix_units.join(b.accepted_ids, "export_id", "left_semi").select(
         "export_id", "unit_pos", F.lit(True).alias("_m")
     )
@@ -205,14 +205,15 @@ def unit_alignment_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _label_unit_times(b: Bronze) -> DataFrame:
-    return b.label_units.select(
-        "export_id", "unit_pos", parse_time_strict(F.col("time_text")).alias("timestamp")
+    """export_id, unit_pos, timestamp of the readable label lines; the others keep their positions."""
+    return b.label_units.where("NOT bad").select(
+        "export_id", "unit_pos", text.parse_time(F.col("time_text")).alias("timestamp")
     )
 
 
 def late_file_report(spark: SparkSession, root: str, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
     """file_id, export_id, kind, last_unit_time, lag_hours of current files that landed late."""
-    b = parse_bronze(Landing.read(spark, root))
+    b = shared_bronze(spark, root)
     last = _label_unit_times(b).groupBy("export_id").agg(F.max("timestamp").alias("last_unit_time"))
     files = b.current.join(last, "export_id").where(F.col("last_unit_time").isNotNull())
     lag_us = F.timestamp_diff("MICROSECOND", F.col("last_unit_time"), F.col("received_at"))
@@ -246,7 +247,7 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, block: i
 
 def out_of_order_units(spark: SparkSession, root: str) -> DataFrame:
     """export_id, unit_pos, timestamp, behind_minutes of units tested earlier than a unit before them."""
-    b = parse_bronze(Landing.read(spark, root))
+    b = shared_bronze(spark, root)
     times = running_max_before(_label_unit_times(b), "export_id", "unit_pos", "timestamp")
     behind = times.where(F.col("timestamp") < F.col("_prev_max"))
     return behind.select(
@@ -305,7 +306,7 @@ def redelivery_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge redeliveries into bronze (current files win) and return the audit, one row per redelivery."""
     landing = Landing.read(spark, root)
     wh, run_id = warehouse_root(spark), new_run_id()
-    build_bronze(landing, wh, run_id)
+    build_bronze(shared_bronze(spark, root), wh, run_id)
     write_table(redelivery_audit(landing), wh, "bronze", "redelivery_audit", run_id)
     return spark.read.parquet(f"{wh}/bronze/redelivery_audit/run={run_id}")
 
@@ -324,16 +325,10 @@ def read_labels(spark: SparkSession, root: str) -> DataFrame:
     return units.select("file_id", "unit_pos", label_src.strict_label().alias("label"), "time_text")
 
 
-def _accepted_tokens(b: Bronze) -> DataFrame:
-    return b.matrix_units.join(b.accepted_ids, "export_id", "left_semi").withColumn(
-        "toks", text.tokens(F.col("line"))
-    )
-
-
 def infer_columns(spark: SparkSession, root: str) -> DataFrame:
     """column, n_values, inferred_type ('bigint', 'double' or 'string') per position."""
-    b = parse_bronze(Landing.read(spark, root))
-    units = _accepted_tokens(b)
+    b = shared_bronze(spark, root)
+    units = b.tokens
     n_units = units.count()
     long = units.select(F.posexplode("toks").alias("pos", "tok")).where(F.col("pos") < F.lit(b.width or 0))
     tok = F.col("tok")
@@ -358,8 +353,8 @@ ABSENT = "<absent>"
 
 def missing_token_census(spark: SparkSession, root: str) -> DataFrame:
     """token, cells, files: how missing readings are spelled, including absent trailing tokens."""
-    b = parse_bronze(Landing.read(spark, root))
-    units = _accepted_tokens(b)
+    b = shared_bronze(spark, root)
+    units = b.tokens
     width = F.lit(b.width or 0)
     spelled = (
         units.select("file_id", F.explode("toks").alias("token"))
@@ -381,5 +376,5 @@ def missing_token_census(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_units(spark: SparkSession, root: str, n: int = PREVIEW_UNITS) -> DataFrame:
     """export_id, unit_pos, readings of the first n units of every accepted export."""
-    b = parse_bronze(Landing.read(spark, root))
+    b = shared_bronze(spark, root)
     return b.sensors.where(F.col("unit_pos") < n).select("export_id", "unit_pos", "readings")

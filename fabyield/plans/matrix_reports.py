@@ -14,17 +14,15 @@ from fabyield.functions.text import month_label
 from fabyield.operators import clean, profile
 from fabyield.operators.outcomes import is_fail, pct
 from fabyield.operators.quantiles import approx_quantiles
-from fabyield.plans.bronze import Bronze, parse_bronze
+from fabyield.plans.bronze import Bronze, shared_bronze
 from fabyield.plans.silver import KEYS, parsed_labels
-from fabyield.session import checkpoint
-from fabyield.sources.landing import Landing
 
 # Rank error of the approximate median, as a share of the column's readings.
 APPROX_MEDIAN_ACCURACY = 10_000
 
 
 def bronze_of(spark: SparkSession, root: str) -> Bronze:
-    return parse_bronze(Landing.read(spark, root))
+    return shared_bronze(spark, root)
 
 
 def _counts(b: Bronze) -> DataFrame:
@@ -92,7 +90,7 @@ def kept_sensor_map(spark: SparkSession, root: str, max_null_ratio: float = clea
 def column_medians(spark: SparkSession, root: str, max_null_ratio: float = clean.MAX_NULL_RATIO) -> DataFrame:
     """sensor, column, median (exact) of every kept column."""
     b = bronze_of(spark, root)
-    units = checkpoint(b.sensors.select("readings"), "matrix")
+    units = b.sensors.select("readings")
     fit = clean.fit_cleaning(units, b.width or 0, max_null_ratio, all_medians=True)
     return fit.medians_frame(spark)
 
@@ -102,7 +100,7 @@ def approx_column_medians(
 ) -> DataFrame:
     """sensor, n (readings), median_approx: a reading within rank error n / accuracy of the median."""
     b = bronze_of(spark, root)
-    units = checkpoint(b.sensors.select("readings"), "matrix")
+    units = b.sensors.select("readings")
     ratios = {int(r["pos"]): r["null_ratio"] for r in profile.null_ratios(profile.null_counts(units)).collect()}
     kept = clean.kept_positions(ratios, max_null_ratio)
     names = spark.createDataFrame(
@@ -119,7 +117,7 @@ def approx_column_medians(
 def cleaning_audit(spark: SparkSession, root: str, max_null_ratio: float = clean.MAX_NULL_RATIO) -> DataFrame:
     """cols_before, cols_after, nulls_before, nulls_after of the cleaning step."""
     b = bronze_of(spark, root)
-    units = checkpoint(b.sensors.select("readings"), "matrix")
+    units = b.sensors.select("readings")
     fit = clean.fit_cleaning(units, b.width or 0, max_null_ratio)
     return clean.cleaning_audit(fit, spark)
 
@@ -152,7 +150,7 @@ def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_profile_tables(b: Bronze, preview_rows: int = 5) -> dict[str, DataFrame]:
     """The missing-value profile: per-column counts and ratios plus small side tables."""
-    units = checkpoint(b.sensors.select("export_id", "unit_pos", "readings"), "matrix")
+    units = b.sensors.select("export_id", "unit_pos", "readings")
     counts = profile.null_ratios(profile.null_counts(units))
     return {
         "columns": counts.select("column", "n_missing", "null_ratio"),

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from fabyield.functions.text import parse_time_strict
 from fabyield.operators.clean import MAX_NULL_RATIO, CleaningFit, apply_cleaning, cleaning_audit, fit_cleaning
-from fabyield.plans.bronze import Bronze, parse_bronze
+from fabyield.plans.bronze import Bronze
 from fabyield.session import checkpoint
-from fabyield.sources.landing import Landing
 from fabyield.sources.storage import write_table
 
 KEYS = ["export_id", "unit_pos"]
@@ -31,21 +30,12 @@ class Silver:
     rows: DataFrame  # export_id, unit_pos, sensors (array<double>), label, timestamp
     fit: CleaningFit
     bronze: Bronze
-    sensors: DataFrame  # checkpointed accepted matrix units: export_id, unit_pos, n_tokens, readings
+    sensors: DataFrame  # accepted matrix units: export_id, unit_pos, readings
 
     @property
     def n_sensors(self) -> int:
         return self.fit.n_kept
 
-    def wide(self) -> DataFrame:
-        """silver_data layout: export_id, unit_pos, sensor_0 … sensor_{K-1}, label, timestamp."""
-        return self.rows.select(
-            *KEYS,
-            *[F.col("sensors")[k].alias(self.fit.sensor_name(k)) for k in range(self.fit.n_kept)],
-            "label",
-            "timestamp",
-        )
-
 
 def pair_units(sensors: DataFrame, labels: DataFrame, on: list[str] = KEYS) -> DataFrame:
     """Put matrix and label units side by side by position; the shorter side is padded with NULLs."""
@@ -63,33 +53,29 @@ def clean_and_pair(
     width: int,
     max_null_ratio: float = MAX_NULL_RATIO,
     all_medians: bool = False,
-) -> tuple[DataFrame, CleaningFit, DataFrame]:
-    """Fit the cleaning on ``sensors`` (export_id, unit_pos, readings) and pair with ``labels``.
+) -> tuple[DataFrame, CleaningFit]:
+    """Fit the cleaning on stored ``sensors`` (export_id, unit_pos, readings) and pair with ``labels``."""
+    fit = fit_cleaning(sensors, width, max_null_ratio, all_medians=all_medians)
+    return pair_units(apply_cleaning(sensors, fit, KEYS), parsed_labels(labels)), fit
 
-    The matrix units are checkpointed first: the fit reads them twice and the
-    silver rows once more, and the text should be parsed only once.
-    """
-    units = checkpoint(sensors)
-    fit = fit_cleaning(units, width, max_null_ratio, all_medians=all_medians)
-    cleaned = apply_cleaning(units, fit, KEYS)
-    rows = pair_units(cleaned, parsed_labels(labels))
-    return rows, fit, units
-
-
-def silver_from_bronze(bronze: Bronze, max_null_ratio: float = MAX_NULL_RATIO, all_medians: bool = False) -> Silver:
-    """Fit cleaning on the accepted matrix and build the silver rows lazily."""
-    rows, fit, units = clean_and_pair(
-        bronze.sensors.select(*KEYS, "file_id", "n_tokens", "readings"),
-        bronze.labels,
-        bronze.width or 0,
-        max_null_ratio,
-        all_medians,
-    )
-    return Silver(rows, fit, bronze, units)
 
+def silver_from_bronze(bronze: Bronze, max_null_ratio: float = MAX_NULL_RATIO) -> Silver:
+    """The silver rows of a landing state, cleaned and written once for all reports on them."""
+    if max_null_ratio not in bronze.fits:
+        sensors = bronze.sensors.select(*KEYS, "readings")
+        rows, fit = clean_and_pair(sensors, bronze.labels, bronze.width or 0, max_null_ratio)
+        bronze.fits[max_null_ratio] = Silver(checkpoint(rows, "silver"), fit, bronze, sensors)
+    return bronze.fits[max_null_ratio]
 
-def silver(landing: Landing, max_null_ratio: float = MAX_NULL_RATIO, all_medians: bool = False) -> Silver:
-    return silver_from_bronze(parse_bronze(landing), max_null_ratio, all_medians)
+
+def outcome_rows(bronze: Bronze) -> DataFrame:
+    """The silver rows without their readings: export_id, unit_pos, has_sensors, label, timestamp.
+
+    Yield reports need no more, so they fit no medians and move no readings.
+    """
+    units = bronze.matrix_units.join(bronze.accepted_ids, "export_id", "left_semi")
+    rows = pair_units(units.select(*KEYS, F.lit(True).alias("has_sensors")), parsed_labels(bronze.labels))
+    return rows.withColumn("has_sensors", F.col("has_sensors").isNotNull())
 
 
 def build_silver(
@@ -101,7 +87,7 @@ def build_silver(
         *KEYS, F.array(*[F.col(f"c{j}") for j in range(width)]).cast("array<double>").alias("readings")
     )
     labels = raw_labels.select(*KEYS, F.col("c0").alias("label"), F.col("c1").alias("time_text"))
-    rows, fit, _ = clean_and_pair(sensors, labels, width, max_null_ratio)
+    rows, fit = clean_and_pair(sensors, labels, width, max_null_ratio)
     spark = rows.sparkSession
     wide = rows.select(
         *KEYS,

@@ -55,8 +55,6 @@ ref AS (SELECT width AS n_ref FROM widths WHERE width IS NOT NULL ORDER BY expor
 rejected AS (
   SELECT export_id FROM widths
   WHERE max_tokens > width OR bad_lines > 0 OR width IS DISTINCT FROM (SELECT n_ref FROM ref)
-  UNION
-  SELECT export_id FROM l_checked WHERE bad
 ),
 sensors AS (
   SELECT t.export_id, t.file_id, t.unit_pos, t.n_tokens,

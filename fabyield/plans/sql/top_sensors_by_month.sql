@@ -1,7 +1,9 @@
 -- Within each month, the 20 sensors whose pass and fail means differ most.
 , g AS (
   SELECT strftime(ts, '%Y-%m') AS month, position,
-         abs(avg(value) FILTER (WHERE label = -1) - avg(value) FILTER (WHERE label = 1)) AS gap
+         abs(
+         CASE WHEN min(value) FILTER (WHERE label = -1) = max(value) FILTER (WHERE label = -1) THEN min(value) FILTER (WHERE label = -1) ELSE avg(value) FILTER (WHERE label = -1) END - 
+         CASE WHEN min(value) FILTER (WHERE label = 1) = max(value) FILTER (WHERE label = 1) THEN min(value) FILTER (WHERE label = 1) ELSE avg(value) FILTER (WHERE label = 1) END) AS gap
   FROM silver_long WHERE ts IS NOT NULL AND label IN (-1, 1) GROUP BY 1, 2
 ), r AS (
   SELECT month, position, gap, row_number() OVER (PARTITION BY month ORDER BY gap DESC NULLS LAST, position) AS rank FROM g

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from fabyield.functions.text import month_label, parse_time_strict
 from fabyield.operators import outcomes, sensor_stats
-from fabyield.operators.clean import MAX_NULL_RATIO
+from fabyield.operators.clean import MAX_NULL_RATIO, kept_positions, null_shares
 from fabyield.plans import gold as gold_plan
 from fabyield.plans import silver as silver_plan
-from fabyield.plans.bronze import build_bronze, parse_bronze
+from fabyield.plans.bronze import build_bronze, shared_bronze
 from fabyield.plans.refresh import run_pipeline
 from fabyield.session import work_dir
 from fabyield.sources.landing import LABELS, Landing
@@ -34,7 +34,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def silver_of(spark: SparkSession, root: str, max_null_ratio: float = MAX_NULL_RATIO) -> silver_plan.Silver:
-    return silver_plan.silver(Landing.read(spark, root), max_null_ratio)
+    return silver_plan.silver_from_bronze(shared_bronze(spark, root), max_null_ratio)
 
 
 def _label_sites(current: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def _label_sites(current: DataFrame) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write raw_sensors, raw_labels and the quarantine; return export_id, unit_pos, readings."""
-    bronze = build_bronze(Landing.read(spark, root), warehouse_root(spark), new_run_id())
+    bronze = build_bronze(shared_bronze(spark, root), warehouse_root(spark), new_run_id())
     return bronze.sensors.select("export_id", "unit_pos", "readings")
 
 
 def silver_transform(spark: SparkSession, root: str, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
     """Bronze then silver; return export_id, unit_pos, sensors, label, timestamp as written."""
     wh, run_id = warehouse_root(spark), new_run_id()
-    build_bronze(Landing.read(spark, root), wh, run_id)
+    build_bronze(shared_bronze(spark, root), wh, run_id)
     silver_plan.build_silver(
         read_table(spark, wh, "bronze", "raw_sensors", run_id),
         read_table(spark, wh, "bronze", "raw_labels", run_id),
@@ -85,14 +85,15 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def yield_by_month(spark: SparkSession, root: str) -> DataFrame:
     """month, yield_rate_pct over dated silver rows."""
-    s = silver_of(spark, root)
-    return outcomes.yield_by_month(s.rows).select("month", "yield_rate_pct")
+    rows = silver_plan.outcome_rows(shared_bronze(spark, root))
+    return outcomes.yield_by_month(rows).select("month", "yield_rate_pct").orderBy("month")
 
 
 def yield_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The one-row production summary, computed without writing anything."""
-    s = silver_of(spark, root)
-    return outcomes.yield_summary(s.rows, s.n_sensors)
+    """The one-row production summary; nothing is published."""
+    bronze = shared_bronze(spark, root)
+    kept = kept_positions(null_shares(bronze.sensors))
+    return outcomes.yield_summary(silver_plan.outcome_rows(bronze), len(kept))
 
 
 def class_means(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +115,7 @@ def top_sensors(spark: SparkSession, root: str, k: int = gold_plan.TOP_K) -> Dat
 
 def export_yield(spark: SparkSession, root: str) -> DataFrame:
     """export_id, units, failed, yield_rate_pct, first_time, last_time per export."""
-    rows = silver_of(spark, root).rows
+    rows = silver_plan.outcome_rows(shared_bronze(spark, root))
     return rows.groupBy("export_id").agg(
         *outcomes.outcome_aggs(),
         F.min("timestamp").alias("first_time"),
@@ -131,9 +132,9 @@ def export_yield(spark: SparkSession, root: str) -> DataFrame:
 
 def site_monthly_yield(spark: SparkSession, root: str) -> DataFrame:
     """site, month, units, yield_rate_pct over dated silver rows."""
-    s = silver_of(spark, root)
-    rows = s.rows.where(F.col("timestamp").isNotNull()).join(
-        _label_sites(s.bronze.current), "export_id", "left"
+    bronze = shared_bronze(spark, root)
+    rows = silver_plan.outcome_rows(bronze).where(F.col("timestamp").isNotNull()).join(
+        _label_sites(bronze.current), "export_id", "left"
     )
     return outcomes.yield_by_group(
         rows, ["site", month_label(F.col("timestamp")).alias("month")]
@@ -142,10 +143,10 @@ def site_monthly_yield(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_units(spark: SparkSession, root: str) -> DataFrame:
     """export_id, unit_pos, timestamp, site, has_sensors of every failed silver row."""
-    s = silver_of(spark, root)
-    failed = s.rows.where(outcomes.is_fail(F.col("label")))
-    return failed.join(_label_sites(s.bronze.current), "export_id", "left").select(
-        "export_id", "unit_pos", "timestamp", "site", F.col("sensors").isNotNull().alias("has_sensors")
+    bronze = shared_bronze(spark, root)
+    failed = silver_plan.outcome_rows(bronze).where(outcomes.is_fail(F.col("label")))
+    return failed.join(_label_sites(bronze.current), "export_id", "left").select(
+        "export_id", "unit_pos", "timestamp", "site", "has_sensors"
     )
 
 
@@ -169,7 +170,7 @@ def silver_long(spark: SparkSession, root: str) -> DataFrame:
 
 def _label_times(spark: SparkSession, root: str) -> DataFrame:
     """Label units of every export's current labels file with their parsed time."""
-    b = parse_bronze(Landing.read(spark, root))
+    b = shared_bronze(spark, root)
     return b.label_units.select(
         "export_id", "unit_pos", "label", parse_time_strict(F.col("time_text")).alias("timestamp")
     )

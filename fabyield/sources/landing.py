@@ -23,9 +23,6 @@ LABELS = "labels"
 # single file, however large, is ranked by one task.
 BLOCK_LINES = 1 << 14
 
-# A registry side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -58,16 +55,17 @@ class Landing:
         )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking that its size is bounded.
-
-    The count runs on the small side only (a registry or a per-column
-    statistic). Above the bound the frame is returned unchanged and Spark
-    plans a shuffle join, which adaptive execution may still convert.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def landing_state(spark: SparkSession, root: str) -> tuple:
+    """Path, size and time of change of every file behind the landing tables, to tell one state from the next."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for table in ("export_files", "matrix_lines", "label_lines"):
+        folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def current_files(files: DataFrame) -> DataFrame:

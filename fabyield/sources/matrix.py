@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
-from fabyield.sources.landing import broadcast_if_small
+from fabyield.session import checkpoint
 
 TOO_MANY_TOKENS = "too_many_tokens"
 BAD_READING = "bad_reading"
@@ -71,11 +71,6 @@ def matrix_reasons(widths: DataFrame, n_ref: int | None) -> DataFrame:
     return widths.select("export_id", "width", reasons.alias("reasons"))
 
 
-def with_readings(tok_units: DataFrame, width: int) -> DataFrame:
-    """Adds ``readings``: N doubles, NULL for missing spellings and absent trailing tokens."""
-    return tok_units.withColumn("readings", text.readings_array(F.col("toks"), width))
-
-
 def file_readings(tok_units: DataFrame) -> DataFrame:
     """Readings of every file at its own width, failing on a line that breaks the format.
 
@@ -85,8 +80,9 @@ def file_readings(tok_units: DataFrame) -> DataFrame:
     into one task.
     """
     widths = export_widths(tok_units, key="file_id").select("file_id", F.col("width").alias("_width"))
+    widths = checkpoint(widths, "file-widths")
     widest = widths.agg(F.max("_width")).collect()[0][0] or 0
-    checked = tok_units.join(broadcast_if_small(widths), "file_id").withColumn(
+    checked = tok_units.join(widths, "file_id").withColumn(
         "_ok",
         F.when(
             F.col("n_tokens") > F.col("_width"),

@@ -2,9 +2,10 @@
 
 A table lives at ``<root>/<layer>/<name>/run=<run_id>``. A run never rewrites
 or deletes an earlier snapshot, so a table is never overwritten while it is
-read, and a run that stops part-way leaves only a folder without Spark's
-``_SUCCESS`` marker, which readers ignore. "Replace the table" therefore means
-"publish a newer complete snapshot".
+read. Once all its tables are written, a run is published by one marker file,
+``<root>/published/<run_id>``. Readers take the latest published run, so a run
+that stops part-way changes no table that they see, and tables of different
+runs never mix.
 """
 
 from __future__ import annotations
@@ -39,29 +40,25 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def completed_runs(spark: SparkSession, root: str, layer: str, name: str) -> list[str]:
-    """Run ids of the complete snapshots of a table, oldest first."""
-    fs, base = _hadoop_fs(spark, f"{root.rstrip('/')}/{layer}/{name}")
-    if not fs.exists(base):
-        return []
-    runs = []
-    for status in fs.listStatus(base):
-        child = status.getPath()
-        label = child.getName()
-        if status.isDirectory() and label.startswith("run="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")
-            if fs.exists(marker):
-                runs.append(label[len("run="):])
-    return sorted(runs)
+def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make the tables of a finished run the ones that readers take."""
+    fs, marker = _hadoop_fs(spark, f"{root.rstrip('/')}/published/{run_id}")
+    fs.create(marker, False).close()
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """The last published run."""
+    fs, folder = _hadoop_fs(spark, f"{root.rstrip('/')}/published")
+    if not fs.exists(folder):
+        return None
+    return max((status.getPath().getName() for status in fs.listStatus(folder)), default=None)
 
 
 def read_table(
     spark: SparkSession, root: str, layer: str, name: str, run_id: str | None = None
 ) -> DataFrame:
-    """Scan a table: the given run's snapshot, or the latest complete one."""
+    """Scan a table as the given run wrote it, or the last published one."""
+    run_id = run_id or latest_run(spark, root)
     if run_id is None:
-        runs = completed_runs(spark, root, layer, name)
-        if not runs:
-            raise FileNotFoundError(f"no complete snapshot of {layer}/{name} under {root}")
-        run_id = runs[-1]
+        raise FileNotFoundError(f"no published run under {root}")
     return spark.read.parquet(table_path(root, layer, name, run_id))

@@ -2,18 +2,22 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fabyield.operators import clean, outcomes, profile, sensor_stats
+from fabyield.functions.text import parse_time
+from fabyield.operators import clean, outcomes, profile, selection, sensor_stats
 from fabyield.plans import bronze as bz
-from fabyield.plans import gold, silver as sv
+from fabyield.plans import gold, landing_reports, yield_reports
+from fabyield.plans import silver as sv
+from fabyield.plans.bronze import shared_bronze
 from fabyield.sources.landing import Landing
 from landing_builder import FX4_LABELS, FX4_MATRIX, fx4, write_landing
 
 
 def _silver(spark, root):
-    return sv.silver(Landing.read(spark, root))
+    return sv.silver_from_bronze(bz.parse_bronze(Landing.read(spark, root)))
 
 
 def test_profile_and_cleaning(spark, scratch):
@@ -136,9 +140,10 @@ def test_impossible_time_fails_the_job(spark, scratch):
     labels[0] = '-1 "31/13/2020 11:30:00"'
     root = fx4(scratch, label_lines=labels)
     b = bz.parse_bronze(Landing.read(spark, root))
-    assert "bad_label" in b.verdicts.collect()[0]["reasons"]
-    with pytest.raises(Exception):
-        sv.parsed_labels(b.label_units).collect()
+    assert [r["reason"] for r in bz.quarantined_lines(b).collect()] == ["bad_label"]
+    assert b.verdicts.collect()[0]["accepted"] and b.sensors.count() == 10
+    with pytest.raises(Exception, match="unreadable test time"):
+        sv.silver_from_bronze(b)
 
 
 def test_unequal_inputs_pad_instead_of_dropping(spark, scratch):
@@ -167,3 +172,68 @@ def test_second_run_on_changed_input_changes_every_report(spark, scratch):
         assert a != b, name
     latest = read_table(spark, wh, "gold", "gold_summary").collect()[0]
     assert latest["total_pass"] == 8
+
+
+def test_second_sixty_is_no_time(spark):
+    texts = ["05/07/2021 04:58:59", "05/07/2021 04:58:60", "29/02/2021 00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [dt.datetime(2021, 7, 5, 4, 58, 59), None, None]
+
+
+def test_label_reports_never_read_the_matrix(spark, scratch):
+    root = fx4(scratch)
+    bronze = shared_bronze(spark, root)
+    for report in (yield_reports.parse_label_times, yield_reports.daily_unit_volume, landing_reports.late_file_report,
+                   landing_reports.out_of_order_units, yield_reports.approx_distinct_times):
+        report(spark, root).collect()
+    assert shared_bronze(spark, root) is bronze and "matrix_units" not in vars(bronze)
+    yield_reports.yield_summary(spark, root).collect()
+    assert not bronze.fits  # no medians were fitted
+
+
+def test_constant_sensors_stay_constant_over_uneven_partitions(spark):
+    rows = [([0.1, 5.0 + i % 3, 1e-3], -1 if i % 7 else 1) for i in range(196)]
+    table = spark.createDataFrame(rows, "sensors array<double>, label bigint").repartition(13)
+    ranked = {r["sensor"]: r for r in sensor_stats.rank_sensors(sensor_stats.class_means(table)).collect()}
+    assert ranked["sensor_0"]["mean_difference"] == ranked["sensor_2"]["mean_difference"] == 0
+    assert [ranked[f"sensor_{k}"]["rank"] for k in (1, 0, 2)] == [1, 2, 3]
+    assert {r["sensor"]: r["std"] for r in sensor_stats.sensor_moments(table).collect()}["sensor_0"] == 0
+
+
+def test_declared_lines_of_an_empty_file_are_a_mismatch(spark, scratch):
+    files = [
+        {"file_id": 1, "export_id": 1, "kind": "matrix"},
+        {"file_id": 2, "export_id": 1, "kind": "labels", "declared_lines": 4},
+    ]
+    root = write_landing(scratch, files, {1: ["1 2"]}, {2: []})
+    row = landing_reports.export_validation(spark, root).collect()[0]
+    assert row["declared_mismatch"] and row["label_units"] == 0
+
+
+def test_forward_selection_stops_at_the_rank():
+    # Twelve rows leave eleven directions, however many sensors there are.
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(12, 50))
+    y = np.where(rng.random(12) < 0.4, 1.0, -1.0)
+    table = np.column_stack([x, y])
+    table -= table.mean(axis=0)
+    chosen = selection.forward_selection(table.T @ table, list(range(50)), 40, 12)
+    assert len(chosen) <= 11 and all(0 <= score <= 1 for _, score in chosen)
+
+
+def test_a_run_that_stops_between_gold_tables_is_not_read(spark, scratch, monkeypatch):
+    from fabyield.plans.refresh import run_pipeline
+    from fabyield.sources.storage import read_table
+
+    wh = scratch + "/warehouse"
+    run_pipeline(spark, Landing.read(spark, fx4(scratch + "/a")), wh)
+    before = read_table(spark, wh, "gold", "gold_yield_by_month").collect()
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(gold.outcomes, "yield_summary", lambda rows, n: stop)
+    labels = [ln.replace('1 "05/04', '-1 "05/04') + "\r" for ln in FX4_LABELS]
+    with pytest.raises(Exception):
+        run_pipeline(spark, Landing.read(spark, fx4(scratch + "/b", label_lines=labels)), wh)
+    assert read_table(spark, wh, "gold", "gold_yield_by_month").collect() == before

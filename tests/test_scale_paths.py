@@ -40,11 +40,11 @@ def test_exact_medians_through_refinement_rounds(spark):
     }
     rows = [(int(k), float(v)) for k, vs in data.items() for v in vs] + [(5, None)]
     df = spark.createDataFrame(rows, "pos long, value double").repartition(5)
-    got = exact_medians(df, "pos", "value", max_exact=20, buckets=4)
+    got = exact_medians(df, "pos", "value", buckets=4)
     for k, vs in data.items():
         assert got[k] == pytest.approx(float(np.median(vs)), abs=0, rel=1e-15)
     assert 5 not in got
-    ranks = order_statistics(df, "pos", "value", lambda n: [0, n - 1], max_exact=8, buckets=3)
+    ranks = order_statistics(df, "pos", "value", lambda n: [0, n - 1], buckets=3)
     assert ranks[1][0] == data[1].min() and ranks[1][599] == data[1].max()
 
 
@@ -84,7 +84,7 @@ def test_forward_selection_matches_explicit_projections(spark):
     y = np.where(x[:, 2] + 0.5 * x[:, 4] + rng.normal(scale=0.5, size=n) > 0, 1, -1)
     centers = list(x.mean(0)) + [float(y.mean())]
     g = gram.cross_products(_rows(spark, x, y), centers, with_label=True)
-    got = selection.forward_selection(g, list(range(k)), 3)
+    got = selection.forward_selection(g, list(range(k)), 3, len(x))
     # Brute force: explicit residual vectors.
     xs = x - x.mean(0)
     ys = y - y.mean()
@@ -137,7 +137,7 @@ def test_relief_matches_brute_force(spark):
         "export_id long, unit_pos long, sensors array<double>, label bigint",
     ).repartition(4)
     ranges = list(x.max(0) - x.min(0))
-    got = relief_weights(rows, ranges, m=n)
+    got = relief_weights(rows, ranges)
     want = np.zeros(k)
     sc = np.array(ranges)
     d = (np.abs(x[:, None, :] - x[None, :, :]) / sc).sum(axis=2)
