@@ -23,11 +23,11 @@ def reference(ranks):
 def test_ids_equal_the_public_library(ranks, reference):
     pick, vocabulary = random.Random(1), byte_pairs.BytePairs(ranks)
     texts = ["".join(pick.choices(ALPHABET, k=pick.randrange(40))) for _ in range(5000)]
-    texts += ["a" * 5000, "ab" * 3000, " " * 3000, "".join(pick.choices("etaoinshrdlu", k=20_000))]
-    for text in texts:
-        ids = memoryview(vocabulary.encode(text)).cast("i").tolist()
+    texts += ["a" * 5000, "a" * 48, "a" * 49, "ab" * 3000, " " * 3000, "".join(pick.choices("etaoinshrdlu", k=20_000))]
+    for text, encoded in zip(texts, vocabulary.encode(texts)):
+        ids = memoryview(encoded).cast("i").tolist()
         assert ids == reference.encode_ordinary(text)
-        assert vocabulary.decode(ids) == text.encode()
+        assert vocabulary.decode(encoded) == text.encode()
 
 
 def test_tables_keep_every_row_and_decode_exactly(odd_docs, reference):
@@ -39,5 +39,11 @@ def test_tables_keep_every_row_and_decode_exactly(odd_docs, reference):
     assert all(r["ids"] == reference.encode_ordinary(texts[r["doc_id"]]) for r in rows if r["doc_id"] is not None)
 
 
+def test_decoding_a_table(spark, odd_docs):
+    vocabulary = byte_pairs.open_vocabulary(spark)
+    rows = byte_pairs.decode(byte_pairs.encode(odd_docs, vocabulary), vocabulary).select("text", "decoded").collect()
+    assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in rows)
+
+
 def test_empty_table(odd_docs):
     assert byte_pairs.encoded_digests(odd_docs.limit(0)).count() == 0
