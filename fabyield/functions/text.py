@@ -69,15 +69,16 @@ def reading(token: Column) -> Column:
     )
 
 
-def padded(values: Column, width: int) -> Column:
+def padded(values: Column, width: int | Column) -> Column:
     """The first ``width`` values; positions past a short line are NULL.
 
     One NULL pad keeps the generated code small, where one expression per
     position would overflow the JVM's method size limit for a matrix hundreds
     of columns wide.
     """
-    pad = F.array_repeat(F.lit(None).cast("double"), F.greatest(F.lit(width) - F.size(values), F.lit(0)))
-    return F.slice(F.concat(values, pad), 1, width)
+    width = F.lit(width)
+    pad = F.array_repeat(F.lit(None).cast("double"), F.greatest(width - F.size(values), F.lit(0)))
+    return F.slice(F.concat(values, pad), F.lit(1), width)
 
 
 def readings_array(toks: Column, width: int) -> Column:

@@ -126,3 +126,11 @@ def cleaning_audit(fit: CleaningFit, spark: SparkSession) -> DataFrame:
         [(fit.width, fit.n_kept, nulls_before, nulls_after)],
         "cols_before bigint, cols_after bigint, nulls_before bigint, nulls_after bigint",
     )
+
+
+def rename_columns(df: DataFrame, names: list[str], keep: tuple[str, ...] = ("export_id", "unit_pos")) -> DataFrame:
+    """Rename the non-key columns by position; a wrong count is an error."""
+    others = [c for c in df.columns if c not in keep]
+    if len(others) != len(names):
+        raise ValueError(f"expected {len(others)} names, got {len(names)}")
+    return df.withColumnsRenamed(dict(zip(others, names)))

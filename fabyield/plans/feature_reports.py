@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fabyield.functions.text import month_label
 from fabyield.operators import classify, gram, relief, selection, sensor_stats
 from fabyield.operators.clean import SENSOR_PREFIX
+from fabyield.operators.outcomes import is_fail
 from fabyield.operators.quantiles import approx_quantiles
 from fabyield.plans.silver import KEYS, Silver
 from fabyield.plans.yield_reports import silver_of, warehouse_root
@@ -25,6 +26,7 @@ from fabyield.sources.storage import new_run_id, write_table
 TOP_K = 20
 TOP_FEATURES = 40
 MIN_ABS_R = 0.9
+CONTROL_LIMIT = 3
 SELECTION_STEPS = 40
 QUANTILES = (0.01, 0.5, 0.99)
 QUANTILE_ACCURACY = 10_000
@@ -144,6 +146,50 @@ def monthly_sensor_means(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sensor_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """sensor, month, units, mean, lower, upper, deviations: months whose mean leaves the sensor's control limits.
+
+    The limits lie ``CONTROL_LIMIT`` standard deviations of a mean of so many
+    units around the overall mean. Sensors that never vary have no alerts.
+    """
+    s = silver_of(spark, root)
+    overall = sensor_stats.sensor_moments(s.rows).where("min < max").select("sensor", F.col("mean").alias("center"), "std")
+    monthly = monthly_sensor_means(spark, root).join(overall, "sensor")
+    spread = F.col("std") / F.sqrt("units")
+    found = monthly.select(
+        "sensor", "month", "units", "mean",
+        (F.col("center") - CONTROL_LIMIT * spread).alias("lower"),
+        (F.col("center") + CONTROL_LIMIT * spread).alias("upper"),
+        ((F.col("mean") - F.col("center")) / spread).alias("deviations"),
+    )
+    return found.where((F.col("mean") < F.col("lower")) | (F.col("mean") > F.col("upper")))
+
+
+def excursion_investigation(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """export_id, rank, sensor, shift, units, fail_pct: the sensors that strayed furthest in exports with many fails.
+
+    An export is an excursion when its fail share lies more than three standard
+    deviations of such a share above the overall one. A sensor's shift is the
+    distance of its mean from that of the other exports, in their standard deviations.
+    """
+    rows = silver_of(spark, root).rows
+    known = rows.where(F.col("label").isin(-1, 1))
+    share = F.count_if(is_fail(F.col("label"))) / F.count("*")
+    overall = known.agg(share.alias("p")).first()["p"] or 0.0
+    exports = known.groupBy("export_id").agg(F.count("*").alias("units"), share.alias("q"))
+    limit = F.lit(overall) + 3 * F.sqrt(F.lit(overall * (1 - overall)) / F.col("units"))
+    exports = checkpoint(exports.where(F.col("q") > limit), "excursions")
+    usual = sensor_stats.sensor_moments(rows.join(exports, "export_id", "left_anti")).where("min < max")
+    means = sensor_stats.sensor_long(rows.join(exports, "export_id", "left_semi"), ["export_id"]).groupBy(
+        "export_id", F.col("pos").alias("position")
+    ).agg(sensor_stats.exact_mean(F.col("value")).alias("here"))
+    shifts = means.join(usual, "position").withColumn("shift", (F.col("here") - F.col("mean")) / F.col("std"))
+    ranked = sensor_stats.rank_by(shifts, F.abs("shift"), ["export_id"]).where(F.col("rank") <= k)
+    return ranked.join(exports, "export_id").select(
+        "export_id", "rank", "sensor", "shift", "units", (100 * F.col("q")).alias("fail_pct")
+    )
+
+
 def approx_sensor_quantiles(spark: SparkSession, root: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """sensor, n, p01, p50, p99: approximate percentiles of each kept sensor (control limits)."""
     s = silver_of(spark, root)

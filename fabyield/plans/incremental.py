@@ -6,9 +6,12 @@ rows under a new load id (``raw_sensors/load_id=<id>``, ``raw_labels/load_id=<id
 and appends their entries to the load log last. Bronze is read as the rows
 of each export's latest logged load, so a later delivery replaces the whole
 export, a run that stops before writing its log entries leaves only rows no
-reader picks up, and a restart loads nothing twice and loses nothing. After
-any sequence of runs bronze equals a full bronze build of the same landing
-rows. Nothing is ever deleted.
+reader picks up, and a restart loads nothing twice and loses nothing.
+
+The log keeps each export's width and whether its own lines are sound. Which
+width is accepted depends on the smallest export, whose matrix may come last, so
+that is decided over the whole log when bronze is read. After any sequence of
+runs bronze equals a full build of the same landing rows. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fabyield.functions import text
 from fabyield.plans.bronze import parse_bronze
+from fabyield.session import checkpoint
 from fabyield.sources.landing import LABELS, MATRIX, Landing, current_files
 from fabyield.sources.storage import new_run_id
 
 LOG_SCHEMA = (
     "export_id bigint, matrix_file_id bigint, labels_file_id bigint, "
-    "matrix_units bigint, label_units bigint, accepted boolean, load_id string"
+    "matrix_units bigint, label_units bigint, width bigint, sound boolean, load_id string"
 )
 
 
@@ -54,6 +59,14 @@ def latest_loads(spark: SparkSession, store: str) -> DataFrame:
     return load_log(spark, store).withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
+def accepted_loads(spark: SparkSession, store: str) -> DataFrame:
+    """The latest entries of exports that bronze accepts: sound ones with the smallest export's width, or without a matrix."""
+    latest = latest_loads(spark, store)
+    first = latest.where("width IS NOT NULL").orderBy("export_id").select("width").limit(1).collect()
+    width = F.lit(first[0]["width"] if first else None)
+    return latest.where(F.col("sound") & F.coalesce(F.col("width") == width, F.col("width").isNull()))
+
+
 def _current_pairs(files: DataFrame) -> DataFrame:
     cur = current_files(files)
     return cur.groupBy("export_id").agg(
@@ -73,13 +86,10 @@ def load_new_exports(spark: SparkSession, landing: Landing, store: str) -> str |
         & pairs.labels_file_id.eqNullSafe(seen.labels_file_id),
         "left_anti",
     )
-    todo = [r["export_id"] for r in changed.select("export_id").collect()]
-    if not todo:
+    changed = checkpoint(changed, "changed-exports")
+    if changed.isEmpty():
         return None
-    # The smallest export fixes the reference width, so its files are parsed too.
-    smallest = landing.files.agg(F.min("export_id")).collect()[0][0]
-    wanted = spark.createDataFrame([(e,) for e in set(todo) | {smallest}], "export_id bigint")
-    files = landing.files.join(F.broadcast(wanted), "export_id", "left_semi")
+    files = landing.files.join(changed, "export_id", "left_semi")
     ids = files.select("file_id")
     part = Landing(
         files=files,
@@ -87,28 +97,29 @@ def load_new_exports(spark: SparkSession, landing: Landing, store: str) -> str |
         label_lines=landing.label_lines.join(ids, "file_id", "left_semi"),
     )
     bronze = parse_bronze(part)
-    todo_df = spark.createDataFrame([(e,) for e in todo], "export_id bigint")
     load_id = new_run_id()
-    accepted = bronze.verdicts.join(todo_df, "export_id", "left_semi").where("accepted").select("export_id")
-    sensors = bronze.sensors.join(accepted, "export_id", "left_semi")
-    labels = bronze.labels.join(accepted, "export_id", "left_semi")
-    sensors.select("export_id", "unit_pos", "readings").write.parquet(f"{store}/raw_sensors/load_id={load_id}")
-    labels.select("export_id", "unit_pos", F.col("label").alias("c0"), F.col("time_text").alias("c1")).write.parquet(
+    widths = bronze.widths.select(
+        "export_id", "width", ((F.col("max_tokens") <= F.col("width")) & (F.col("bad_lines") == 0)).alias("sound"),
+        F.col("units").alias("matrix_units"),
+    )
+    sensors = bronze.matrix_units.join(widths.where("sound"), "export_id").select(
+        "export_id", "unit_pos", text.padded(F.col("values"), F.col("width").cast("int")).alias("readings")
+    )
+    sensors.write.parquet(f"{store}/raw_sensors/load_id={load_id}")
+    bronze.label_units.select("export_id", "unit_pos", F.col("label").alias("c0"), F.col("time_text").alias("c1")).write.parquet(
         f"{store}/raw_labels/load_id={load_id}"
     )
-    m_counts = bronze.matrix_units.groupBy("export_id").agg(F.count("*").alias("matrix_units"))
     l_counts = bronze.label_units.groupBy("export_id").agg(F.count("*").alias("label_units"))
     zero = F.lit(0).cast("bigint")
     entries = (
-        pairs.join(todo_df, "export_id", "left_semi")
-        .join(bronze.verdicts.select("export_id", "accepted"), "export_id", "left")
-        .join(m_counts, "export_id", "left")
+        changed.join(widths, "export_id", "left")
         .join(l_counts, "export_id", "left")
         .select(
             "export_id", "matrix_file_id", "labels_file_id",
             F.coalesce("matrix_units", zero).alias("matrix_units"),
             F.coalesce("label_units", zero).alias("label_units"),
-            F.coalesce("accepted", F.lit(False)).alias("accepted"),
+            "width",
+            F.coalesce("sound", F.lit(True)).alias("sound"),
             F.lit(load_id).alias("load_id"),
         )
     )
@@ -117,7 +128,7 @@ def load_new_exports(spark: SparkSession, landing: Landing, store: str) -> str |
 
 
 def _rows_of_latest(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
-    latest = latest_loads(spark, store).where("accepted").select("export_id", "load_id")
+    latest = accepted_loads(spark, store).select("export_id", "load_id")
     paths = _complete_folders(spark, f"{store}/{table}")
     if not paths:
         return spark.createDataFrame([], schema)
@@ -137,6 +148,6 @@ def bronze_labels(spark: SparkSession, store: str) -> DataFrame:
 
 def load_report(spark: SparkSession, store: str) -> DataFrame:
     """export_id, matrix_file_id, labels_file_id, matrix_units, label_units of every accepted export."""
-    return latest_loads(spark, store).where("accepted").select(
+    return accepted_loads(spark, store).select(
         "export_id", "matrix_file_id", "labels_file_id", "matrix_units", "label_units"
     )

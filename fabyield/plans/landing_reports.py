@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
-from fabyield.plans.bronze import Bronze, build_bronze, quarantined_lines, shared_bronze
+from fabyield.operators.outcomes import aggregate_by, is_fail, is_pass, pct
+from fabyield.plans.bronze import Bronze, quarantined_lines, shared_bronze
+from fabyield.plans.incremental import load_new_exports
 from fabyield.plans.yield_reports import warehouse_root
 from fabyield.sources import labels as label_src
 from fabyield.sources import matrix as mx
@@ -31,6 +33,8 @@ from fabyield.sources.storage import new_run_id, write_table
 # A file counts as late when it lands more than this many days after its last unit.
 MAX_LAG_DAYS = 7
 PREVIEW_UNITS = 5
+# Days between the end of a month and the closing of its report.
+CLOSING_DAYS = 7
 
 
 def _kinds(landing: Landing):
@@ -258,6 +262,64 @@ def out_of_order_units(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def longest_fail_runs(spark: SparkSession, root: str) -> DataFrame:
+    """export_id, units, longest_run, first_unit_pos: each export's longest unbroken run of failed units.
+
+    A failed unit's run is named by the last other unit before it, a running
+    maximum, so an export of any size is spread over tasks. An unreadable line ends a run.
+    """
+    b = shared_bronze(spark, root)
+    fail = F.coalesce(is_fail(F.col("label")) & ~F.col("bad"), F.lit(False))
+    units = b.label_units.select("export_id", "unit_pos", "bad", fail.alias("fail"))
+    marked = running_max_before(
+        units.withColumn("other", F.when(~F.col("fail"), F.col("unit_pos"))), "export_id", "unit_pos", "other"
+    )
+    runs = marked.where("fail").groupBy("export_id", F.coalesce("_prev_max", F.lit(-1)).alias("after")).agg(
+        F.count("*").alias("length"), F.min("unit_pos").alias("first")
+    )
+    longest = aggregate_by(runs, "export_id", F.max(F.struct("length", (-F.col("first")).alias("early"))), "run")
+    counts = aggregate_by(units.where("NOT bad"), "export_id", F.count("*"), "units")
+    return counts.join(longest, "export_id", "left").select(
+        "export_id", "units", F.coalesce("run.length", F.lit(0)).alias("longest_run"), (-F.col("run.early")).alias("first_unit_pos")
+    )
+
+
+def yield_restatements(spark: SparkSession, root: str, days: int = CLOSING_DAYS) -> DataFrame:
+    """month, units_at_close, units_now, yield_at_close, yield_now, restated: reports that later deliveries changed.
+
+    A month closes ``days`` days after its end. A labels file counts from its
+    arrival until the next delivery of its export, so counts per file and month
+    answer for both moments.
+    """
+    landing = Landing.read(spark, root)
+    after = Window.partitionBy("export_id").orderBy("received_at", "file_id")
+    files = landing.files.where(F.col("kind") == LABELS).select(
+        "file_id", "received_at", F.lead("received_at").over(after).alias("replaced_at")
+    )
+    units = label_src.label_fields(unit_positions(landing.label_lines.select("file_id", "line_no", "line")))
+    time = text.parse_time(F.col("time_text"))
+    months = units.where("NOT bad").groupBy("file_id", F.trunc(time.cast("date"), "month").alias("start")).agg(
+        F.count("*").alias("units"), F.count_if(is_pass(F.col("label"))).alias("passed")
+    )
+    close = F.date_add(F.add_months("start", 1), days).cast("timestamp_ntz")
+    counted = months.join(files, "file_id").withColumn(
+        "then", (F.col("received_at") <= close) & F.coalesce(F.col("replaced_at") > close, F.lit(True))
+    ).withColumn("now", F.col("replaced_at").isNull())
+    sums = [
+        F.coalesce(F.sum(F.when(F.col(moment), F.col(c))), F.lit(0)).alias(f"{c}_{moment}")
+        for c in ("units", "passed") for moment in ("then", "now")
+    ]
+    changed = (F.col("units_then") != F.col("units_now")) | (F.col("passed_then") != F.col("passed_now"))
+    return (
+        counted.where("then OR now").groupBy("start").agg(*sums).orderBy("start")
+        .select(
+            text.month_label(F.col("start")).alias("month"), F.col("units_then").alias("units_at_close"), "units_now",
+            pct(F.col("passed_then"), F.col("units_then")).alias("yield_at_close"),
+            pct(F.col("passed_now"), F.col("units_now")).alias("yield_now"), changed.alias("restated"),
+        )
+    )
+
+
 def redelivery_audit(landing: Landing) -> DataFrame:
     """Per export and kind with several files: the current and previous file and what changed."""
     ordered = delivery_order(landing.files).where(F.col("deliveries") > 1)
@@ -306,7 +368,7 @@ def redelivery_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge redeliveries into bronze (current files win) and return the audit, one row per redelivery."""
     landing = Landing.read(spark, root)
     wh, run_id = warehouse_root(spark), new_run_id()
-    build_bronze(shared_bronze(spark, root), wh, run_id)
+    load_new_exports(spark, landing, f"{wh}/incremental")
     write_table(redelivery_audit(landing), wh, "bronze", "redelivery_audit", run_id)
     return spark.read.parquet(f"{wh}/bronze/redelivery_audit/run={run_id}")
 

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from fabyield.functions.text import month_label
 from fabyield.operators import clean, profile
 from fabyield.operators.outcomes import is_fail, pct
-from fabyield.operators.quantiles import approx_quantiles
+from fabyield.operators.quantiles import approx_quantiles, exact_medians
 from fabyield.plans.bronze import Bronze, shared_bronze
 from fabyield.plans.silver import KEYS, parsed_labels
 
 # Rank error of the approximate median, as a share of the column's readings.
 APPROX_MEDIAN_ACCURACY = 10_000
+# The median distance from the median of a normal distribution, in standard deviations.
+MAD_TO_STD = 0.6745
+SPIKE_SCORE = 3.5
 
 
 def bronze_of(spark: SparkSession, root: str) -> Bronze:
@@ -136,6 +139,28 @@ def constant_sensors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reading_spikes(spark: SparkSession, root: str, limit: float = SPIKE_SCORE) -> DataFrame:
+    """export_id, unit_pos, column, reading, score: single readings far outside their column's usual range.
+
+    The score is the distance from the column's median, in median distances,
+    scaled to compare with standard deviations. Columns where at least half the
+    readings are equal have no usual range.
+    """
+    units = bronze_of(spark, root).sensors.select(*KEYS, "readings")
+    long = profile.to_long(units, KEYS)
+    medians = exact_medians(long, "pos", "value")
+    middle = spark.createDataFrame(list(medians.items()), "pos bigint, median double")
+    apart = long.join(F.broadcast(middle), "pos").withColumn("distance", F.abs(F.col("value") - F.col("median")))
+    usual = exact_medians(apart, "pos", "distance")
+    spread = spark.createDataFrame([(p, d) for p, d in usual.items() if d > 0], "pos bigint, mad double")
+    score = MAD_TO_STD * (F.col("value") - F.col("median")) / F.col("mad")
+    return (
+        apart.join(F.broadcast(spread), "pos")
+        .select(*KEYS, profile.column_name(F.col("pos")).alias("column"), F.col("value").alias("reading"), score.alias("score"))
+        .where(F.abs("score") > limit)
+    )
+
+
 def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
     """export_id, column, units: columns missing for every unit of an export with two or more units."""
     b = bronze_of(spark, root)

@@ -10,9 +10,11 @@ were processed; a restart resumes after the last committed batch.
 
 A replayed batch after a crash may append a second, identical copy, so every
 log row carries its file id and readers keep one copy per file and key. The
-final views apply the landing rules at read time: per export and kind the
-latest delivery wins, so a redelivery replaces its earlier file's rows and
-counts, and late files update old months. Nothing is dropped by a watermark.
+logs know nothing of the file registry. The final views take it as it is when
+they are read, and apply the landing rules: per export and kind the latest
+delivery wins, so a redelivery replaces its earlier file's rows and counts, even
+if it has none itself. A file that is registered late appears then, and late
+files update old months. Nothing is dropped by a watermark.
 
 Running counts are kept as per-file partial aggregates (one small row per
 file and month, site or column), never as rows of a hot export in state.
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
@@ -30,7 +32,7 @@ from fabyield.functions.text import month_label
 from fabyield.operators.outcomes import is_fail, is_pass, pct
 from fabyield.sources import labels as label_src
 from fabyield.sources import matrix as mx
-from fabyield.sources.landing import LABELS, MATRIX, unit_positions
+from fabyield.sources.landing import LABELS, MATRIX, current_files, unit_positions
 
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 MAX_FILES_PER_TRIGGER = 4
@@ -100,47 +102,35 @@ class _StopRequested(Exception):
         return "StopRequested"
 
 
-def _with_registry(units: DataFrame, registry: DataFrame, kind: str) -> DataFrame:
-    reg = registry.where(F.col("kind") == kind).select("file_id", "export_id", "received_at", "site")
-    return units.join(reg, "file_id")
-
-
-def _latest_per_export(df: DataFrame) -> DataFrame:
-    """Rows of each export's latest delivered file among those seen (ties: larger file id)."""
-    files = df.select("export_id", "file_id", "received_at").dropDuplicates(["file_id"])
-    w = Window.partitionBy("export_id").orderBy(F.col("received_at").desc(), F.col("file_id").desc())
-    current = files.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("file_id")
-    return df.join(current, "file_id", "left_semi")
+def _current(rows: DataFrame, registry: DataFrame, kind: str) -> DataFrame:
+    """The log's rows of each export's current file, with its export_id and site."""
+    files = current_files(registry).where(F.col("kind") == kind).select("file_id", "export_id", "site")
+    return rows.join(files, "file_id")
 
 
 # Labels ---------------------------------------------------------------------
 
-LABEL_UNITS = (
-    "file_id bigint, export_id bigint, received_at timestamp_ntz, site string, "
-    "unit_pos bigint, label bigint, timestamp timestamp_ntz"
-)
-LABEL_QUARANTINE = "file_id bigint, export_id bigint, line_no bigint, line string"
+LABEL_UNITS = "file_id bigint, unit_pos bigint, label bigint, timestamp timestamp_ntz"
+LABEL_QUARANTINE = "file_id bigint, line_no bigint, line string"
 
 
-def parse_label_batch(batch: DataFrame, registry: DataFrame):
+def parse_label_batch(batch: DataFrame):
     """(good units, unparsable lines) of one micro-batch of label lines."""
     units = label_src.label_fields(unit_positions(batch))
-    units = _with_registry(units, registry, LABELS)
     good = units.where(~F.col("bad")).select(
-        "file_id", "export_id", "received_at", "site", "unit_pos", "label",
-        text.parse_time(F.col("time_text")).alias("timestamp"),
+        "file_id", "unit_pos", "label", text.parse_time(F.col("time_text")).alias("timestamp")
     )
-    bad = units.where("bad").select("file_id", "export_id", "line_no", "line")
+    bad = units.where("bad").select("file_id", "line_no", "line")
     return good, bad
 
 
-def ingest_labels(spark: SparkSession, source_dir: str, registry: DataFrame, out_dir: str, max_batches=None):
+def ingest_labels(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None):
     """Stream label files into a unit log and a quarantine log under ``out_dir``."""
     units_log = BatchLog(out_dir, "label_units", LABEL_UNITS)
     bad_log = BatchLog(out_dir, "label_quarantine", LABEL_QUARANTINE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_label_batch(batch, registry)
+        good, bad = parse_label_batch(batch)
         units_log.append(good, batch_id)
         bad_log.append(bad, batch_id)
 
@@ -148,29 +138,24 @@ def ingest_labels(spark: SparkSession, source_dir: str, registry: DataFrame, out
     return units_log, bad_log
 
 
-def current_label_units(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """export_id, unit_pos, label, timestamp of each export's latest labels file seen."""
+def current_label_units(spark: SparkSession, log: BatchLog, registry: DataFrame) -> DataFrame:
+    """export_id, unit_pos, label, timestamp of each export's current labels file."""
     units = log.read(spark).dropDuplicates(["file_id", "unit_pos"])
-    return _latest_per_export(units).select("export_id", "unit_pos", "label", "timestamp")
+    return _current(units, registry, LABELS).select("export_id", "unit_pos", "label", "timestamp")
 
 
-FILE_MONTHS = (
-    "file_id bigint, export_id bigint, received_at timestamp_ntz, month string, units bigint, passed bigint"
-)
-FILE_SITES = (
-    "file_id bigint, export_id bigint, received_at timestamp_ntz, site string, "
-    "units bigint, passed bigint, failed bigint"
-)
+FILE_MONTHS = "file_id bigint, month string, units bigint, passed bigint"
+FILE_OUTCOMES = "file_id bigint, units bigint, passed bigint, failed bigint"
 
 
-def monthly_counts(spark: SparkSession, source_dir: str, registry: DataFrame, out_dir: str, max_batches=None) -> BatchLog:
+def monthly_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None) -> BatchLog:
     """Stream label files into per-file monthly unit and pass counts."""
     log = BatchLog(out_dir, "file_months", FILE_MONTHS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = parse_label_batch(batch, registry)
+        good, _ = parse_label_batch(batch)
         agg = good.where(F.col("timestamp").isNotNull()).groupBy(
-            "file_id", "export_id", "received_at", month_label(F.col("timestamp")).alias("month")
+            "file_id", month_label(F.col("timestamp")).alias("month")
         ).agg(F.count("*").alias("units"), F.count_if(is_pass(F.col("label"))).alias("passed"))
         log.append(agg, batch_id)
 
@@ -178,22 +163,22 @@ def monthly_counts(spark: SparkSession, source_dir: str, registry: DataFrame, ou
     return log
 
 
-def monthly_yield_view(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """month, units, yield_rate_pct over each export's latest labels file."""
-    counts = _latest_per_export(log.read(spark).dropDuplicates(["file_id", "month"]))
+def monthly_yield_view(spark: SparkSession, log: BatchLog, registry: DataFrame) -> DataFrame:
+    """month, units, yield_rate_pct over each export's current labels file."""
+    counts = _current(log.read(spark).dropDuplicates(["file_id", "month"]), registry, LABELS)
     return counts.groupBy("month").agg(F.sum("units").alias("units"), F.sum("passed").alias("_p")).select(
         "month", F.col("units").cast("bigint").alias("units"), pct(F.col("_p"), F.col("units")).alias("yield_rate_pct")
     )
 
 
-def site_counts(spark: SparkSession, source_dir: str, registry: DataFrame, out_dir: str, max_batches=None) -> BatchLog:
-    """Stream label files into per-file outcome counts with the file's site."""
-    log = BatchLog(out_dir, "file_sites", FILE_SITES)
+def site_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None) -> BatchLog:
+    """Stream label files into per-file outcome counts."""
+    log = BatchLog(out_dir, "file_outcomes", FILE_OUTCOMES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = parse_label_batch(batch, registry)
+        good, _ = parse_label_batch(batch)
         lab = F.col("label")
-        agg = good.groupBy("file_id", "export_id", "received_at", "site").agg(
+        agg = good.groupBy("file_id").agg(
             F.count("*").alias("units"),
             F.count_if(is_pass(lab)).alias("passed"),
             F.count_if(is_fail(lab)).alias("failed"),
@@ -204,9 +189,9 @@ def site_counts(spark: SparkSession, source_dir: str, registry: DataFrame, out_d
     return log
 
 
-def outcome_counts_view(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """site, units, passed, failed over each export's latest labels file."""
-    counts = _latest_per_export(log.read(spark).dropDuplicates(["file_id"]))
+def outcome_counts_view(spark: SparkSession, log: BatchLog, registry: DataFrame) -> DataFrame:
+    """site, units, passed, failed over each export's current labels file."""
+    counts = _current(log.read(spark).dropDuplicates(["file_id"]), registry, LABELS)
     return counts.groupBy("site").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("units", "passed", "failed")]
     )
@@ -214,44 +199,34 @@ def outcome_counts_view(spark: SparkSession, log: BatchLog) -> DataFrame:
 
 # Matrix -----------------------------------------------------------------------
 
-MATRIX_UNITS = (
-    "file_id bigint, export_id bigint, received_at timestamp_ntz, unit_pos bigint, "
-    "n_tokens bigint, bad boolean, readings array<double>"
-)
-FILE_COLUMNS = (
-    "file_id bigint, export_id bigint, received_at timestamp_ntz, pos bigint, units bigint, n_missing bigint"
-)
-FILE_SHAPES = (
-    "file_id bigint, export_id bigint, received_at timestamp_ntz, width bigint, max_tokens bigint, bad_lines bigint"
-)
+MATRIX_UNITS = "file_id bigint, unit_pos bigint, n_tokens bigint, bad boolean, readings array<double>"
+FILE_COLUMNS = "file_id bigint, pos bigint, units bigint, n_missing bigint"
+FILE_SHAPES = "file_id bigint, width bigint, max_tokens bigint, bad_lines bigint"
 
 
-def _parsed_matrix_batch(batch: DataFrame, registry: DataFrame) -> DataFrame:
+def _parsed_matrix_batch(batch: DataFrame) -> DataFrame:
     """Matrix units of one micro-batch with readings at each file's own width."""
     units = mx.tokenized(unit_positions(batch))
-    units = _with_registry(units, registry, MATRIX)
-    widths = mx.export_widths(units, key="file_id").select("file_id", F.col("width").alias("_w"))
-    max_width = int(widths.agg(F.max("_w")).collect()[0][0] or 0)
-    units = units.join(widths, "file_id")
-    readings = F.slice(text.readings_array(F.col("toks"), max_width), 1, F.col("_w").cast("int"))
-    return units.withColumn("readings", readings)
+    widths = mx.export_widths(units, key="file_id").select("file_id", F.col("width").cast("int").alias("_w"))
+    readings = text.padded(F.transform("toks", text.reading), F.col("_w"))
+    return units.join(widths, "file_id").withColumn("readings", readings)
 
 
 def _shapes(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy("file_id", "export_id", "received_at").agg(
+    return parsed.groupBy("file_id").agg(
         F.max(F.when(F.col("unit_pos") == 0, F.col("n_tokens"))).alias("width"),
         F.max("n_tokens").alias("max_tokens"),
         F.count_if("bad").alias("bad_lines"),
     )
 
 
-def ingest_matrix(spark: SparkSession, source_dir: str, registry: DataFrame, out_dir: str, max_batches=None):
+def ingest_matrix(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None):
     """Stream matrix files into a unit log (readings at each file's width) and a file-shape log."""
     units_log = BatchLog(out_dir, "matrix_units", MATRIX_UNITS)
     shapes_log = BatchLog(out_dir, "matrix_shapes", FILE_SHAPES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed_matrix_batch(batch, registry)
+        parsed = _parsed_matrix_batch(batch)
         units_log.append(parsed.select(*[c.split()[0] for c in MATRIX_UNITS.split(", ")]), batch_id)
         shapes_log.append(_shapes(parsed), batch_id)
 
@@ -259,15 +234,15 @@ def ingest_matrix(spark: SparkSession, source_dir: str, registry: DataFrame, out
     return units_log, shapes_log
 
 
-def column_counts(spark: SparkSession, source_dir: str, registry: DataFrame, out_dir: str, max_batches=None):
+def column_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None):
     """Stream matrix files into per-file, per-column missing counts and a file-shape log."""
     counts_log = BatchLog(out_dir, "file_columns", FILE_COLUMNS)
     shapes_log = BatchLog(out_dir, "matrix_shapes", FILE_SHAPES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed_matrix_batch(batch, registry)
-        long = parsed.select("file_id", "export_id", "received_at", F.posexplode("readings").alias("pos", "value"))
-        agg = long.groupBy("file_id", "export_id", "received_at", F.col("pos").cast("bigint").alias("pos")).agg(
+        parsed = _parsed_matrix_batch(batch)
+        long = parsed.select("file_id", F.posexplode("readings").alias("pos", "value"))
+        agg = long.groupBy("file_id", F.col("pos").cast("bigint").alias("pos")).agg(
             F.count("*").alias("units"), F.count_if(F.col("value").isNull()).alias("n_missing")
         )
         counts_log.append(agg, batch_id)
@@ -277,13 +252,13 @@ def column_counts(spark: SparkSession, source_dir: str, registry: DataFrame, out
     return counts_log, shapes_log
 
 
-def accepted_matrix_files(spark: SparkSession, shapes_log: BatchLog) -> DataFrame:
-    """file_id, width of each export's latest matrix file that passes the matrix rules.
+def accepted_matrix_files(spark: SparkSession, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
+    """export_id, file_id, width of each export's current matrix file that passes the matrix rules.
 
-    The reference width is that of the smallest export id seen, so it is
+    The reference width is that of the smallest export id, so it is
     decided at read time, when every file has arrived.
     """
-    shapes = _latest_per_export(shapes_log.read(spark).dropDuplicates(["file_id"]))
+    shapes = _current(shapes_log.read(spark).dropDuplicates(["file_id"]), registry, MATRIX)
     ref = shapes.where(F.col("width").isNotNull()).orderBy("export_id").select("width").limit(1).collect()
     n_ref = ref[0]["width"] if ref else None
     ok = (
@@ -291,19 +266,19 @@ def accepted_matrix_files(spark: SparkSession, shapes_log: BatchLog) -> DataFram
         & (F.col("bad_lines") == 0)
         & (F.col("width") == F.lit(n_ref))
     )
-    return shapes.where(ok).select("file_id", "width")
+    return shapes.where(ok).select("export_id", "file_id", "width")
 
 
-def current_matrix_units(spark: SparkSession, units_log: BatchLog, shapes_log: BatchLog) -> DataFrame:
-    """export_id, unit_pos, readings of accepted exports' latest matrix files."""
-    files = accepted_matrix_files(spark, shapes_log)
+def current_matrix_units(spark: SparkSession, units_log: BatchLog, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
+    """export_id, unit_pos, readings of accepted exports' current matrix files."""
+    files = accepted_matrix_files(spark, shapes_log, registry)
     units = units_log.read(spark).dropDuplicates(["file_id", "unit_pos"])
-    return units.join(files, "file_id", "left_semi").select("export_id", "unit_pos", "readings")
+    return units.join(files, "file_id").select("export_id", "unit_pos", "readings")
 
 
-def missing_counts_view(spark: SparkSession, counts_log: BatchLog, shapes_log: BatchLog) -> DataFrame:
-    """column, units, n_missing over accepted exports' latest matrix files."""
-    files = accepted_matrix_files(spark, shapes_log)
+def missing_counts_view(spark: SparkSession, counts_log: BatchLog, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
+    """column, units, n_missing over accepted exports' current matrix files."""
+    files = accepted_matrix_files(spark, shapes_log, registry)
     counts = counts_log.read(spark).dropDuplicates(["file_id", "pos"]).join(files, "file_id", "left_semi")
     return counts.groupBy("pos").agg(
         F.sum("units").cast("bigint").alias("units"), F.sum("n_missing").cast("bigint").alias("n_missing")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fabyield.functions.text import parse_time
 from fabyield.operators import clean, outcomes, profile, selection, sensor_stats
 from fabyield.plans import bronze as bz
-from fabyield.plans import gold, landing_reports, yield_reports
+from fabyield.plans import feature_reports, gold, landing_reports, matrix_reports, yield_reports
 from fabyield.plans import silver as sv
 from fabyield.plans.bronze import shared_bronze
 from fabyield.sources.landing import Landing
@@ -237,3 +237,31 @@ def test_a_run_that_stops_between_gold_tables_is_not_read(spark, scratch, monkey
     with pytest.raises(Exception):
         run_pipeline(spark, Landing.read(spark, fx4(scratch + "/b", label_lines=labels)), wh)
     assert read_table(spark, wh, "gold", "gold_yield_by_month").collect() == before
+
+
+def test_columns_are_renamed_by_position(spark):
+    raw = spark.createDataFrame([(1, 0, -1, "t")], "export_id long, unit_pos long, c0 long, c1 string")
+    assert clean.rename_columns(raw, ["label", "time"]).columns == ["export_id", "unit_pos", "label", "time"]
+    with pytest.raises(ValueError):
+        clean.rename_columns(raw, ["label"])
+
+
+def test_missing_profile_side_tables(spark, scratch):
+    tables = matrix_reports.missing_profile_tables(bz.parse_bronze(Landing.read(spark, fx4(scratch))))
+    assert tuple(tables["shape"].collect()[0]) == (10, 5)
+    assert tables["total"].collect()[0]["n_missing"] == 13
+    assert tables["preview"].count() == 5
+    assert tables["describe"].collect()[0]["mean"] == 2.6
+    assert {r["threshold_pct"]: r["n_dropped"] for r in tables["sweep"].collect()} == {10: 2, 20: 1, 30: 1, 40: 1, 50: 1}
+
+
+def test_models_keep_their_laws(spark, data_root):
+    folds = feature_reports.fail_classifier_cv(spark, f"{data_root}/sf0.01").collect()
+    assert len(folds) == 10 and np.mean([r["ber"] for r in folds]) < 0.45
+    scores = feature_reports.unit_fail_scores(spark, f"{data_root}/sf0.01")
+    assert "explode" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert scores.where("p_fail NOT BETWEEN 0 AND 1").count() == 0
+    labels = yield_reports.silver_of(spark, f"{data_root}/sf0.01").rows.select("export_id", "unit_pos", "label")
+    rows = scores.join(labels, ["export_id", "unit_pos"]).where("label IN (-1, 1)").collect()
+    fails, passes = ([r["p_fail"] for r in rows if r["label"] == k] for k in (1, -1))
+    assert np.mean([f > p for f in fails for p in passes]) > 0.6

@@ -54,13 +54,13 @@ def test_label_stream_restart_is_exact(spark, scratch):
     src = _stage(spark, root, "labels", scratch + "/src")
     registry = Landing.read(spark, root).files
     out = scratch + "/out"
-    ingest.monthly_counts(spark, src, registry, out, max_batches=1)
-    log = ingest.monthly_counts(spark, src, registry, out)
-    got = {r["month"]: (r["units"], r["yield_rate_pct"]) for r in ingest.monthly_yield_view(spark, log).collect()}
+    ingest.monthly_counts(spark, src, out, max_batches=1)
+    log = ingest.monthly_counts(spark, src, out)
+    got = {r["month"]: (r["units"], r["yield_rate_pct"]) for r in ingest.monthly_yield_view(spark, log, registry).collect()}
     assert got == {"2021-03": (5, 80.0), "2021-04": (1, 0.0)}
-    units_log, _ = ingest.ingest_labels(spark, src, registry, scratch + "/units", max_batches=2)
-    units_log, _ = ingest.ingest_labels(spark, src, registry, scratch + "/units")
-    units = ingest.current_label_units(spark, units_log)
+    units_log, _ = ingest.ingest_labels(spark, src, scratch + "/units", max_batches=2)
+    units_log, _ = ingest.ingest_labels(spark, src, scratch + "/units")
+    units = ingest.current_label_units(spark, units_log, registry)
     b = parse_bronze(Landing.read(spark, root))
     batch = {(r["export_id"], r["unit_pos"], r["label"]) for r in b.label_units.collect()}
     assert {(r["export_id"], r["unit_pos"], r["label"]) for r in units.collect()} == batch
@@ -70,9 +70,9 @@ def test_matrix_stream_counts_equal_batch(spark, scratch):
     root = _landing(scratch + "/landing")
     src = _stage(spark, root, "matrix", scratch + "/src")
     registry = Landing.read(spark, root).files
-    counts, shapes = ingest.column_counts(spark, src, registry, scratch + "/out", max_batches=1)
-    counts, shapes = ingest.column_counts(spark, src, registry, scratch + "/out")
-    got = {r["column"]: (r["units"], r["n_missing"]) for r in ingest.missing_counts_view(spark, counts, shapes).collect()}
+    counts, shapes = ingest.column_counts(spark, src, scratch + "/out", max_batches=1)
+    counts, shapes = ingest.column_counts(spark, src, scratch + "/out")
+    got = {r["column"]: (r["units"], r["n_missing"]) for r in ingest.missing_counts_view(spark, counts, shapes, registry).collect()}
     assert got == {"c0": (5, 0), "c1": (5, 1), "c2": (5, 2)}
 
 
@@ -94,3 +94,33 @@ def test_incremental_runs_equal_a_full_build(spark, scratch):
     assert inc_l == full_l
     report = {r["export_id"]: tuple(r)[1:] for r in incremental.load_report(spark, store).collect()}
     assert report[2] == (3, 5, 3, 3)
+
+
+def test_late_registration_and_empty_redelivery(spark, scratch):
+    root = _landing(scratch + "/landing")
+    registry = Landing.read(spark, root).files
+    log, _ = ingest.ingest_labels(spark, _stage(spark, root, "labels", scratch + "/src"), scratch + "/units")
+
+    def exports(files):
+        return {r["export_id"] for r in ingest.current_label_units(spark, log, files).collect()}
+
+    assert exports(registry.where("file_id != 6")) == {1, 2}
+    assert exports(registry) == {1, 2, 3}  # the row came after the lines
+    # A redelivery without any unit empties its export.
+    empty = registry.where("file_id = 2").withColumn("file_id", F.lit(99).cast("long")).withColumn(
+        "received_at", F.col("received_at") + F.expr("INTERVAL 90 DAYS")
+    )
+    assert exports(registry.unionByName(empty)) == {2, 3}
+
+
+def test_smallest_export_may_bring_another_width_last(spark, scratch):
+    files = [{"file_id": f, "export_id": e, "kind": k} for f, e, k in
+             [(1, 1, "labels"), (2, 2, "matrix"), (3, 3, "matrix"), (4, 1, "matrix")]]
+    root = write_landing(scratch + "/landing", files, {2: ["1 2"], 3: ["1 2 3"], 4: ["4 5 6"]}, {1: [LAB.format(d=1)]})
+    landing, store = Landing.read(spark, root), scratch + "/store"
+    incremental.load_new_exports(spark, landing.restrict(dt.datetime(2023, 1, 1, 3, 30)), store)
+    assert {r["export_id"] for r in incremental.bronze_sensors(spark, store).collect()} == {2}
+    incremental.load_new_exports(spark, landing, store)
+    found = {(r["export_id"], tuple(r["readings"])) for r in incremental.bronze_sensors(spark, store).collect()}
+    assert found == {(r["export_id"], tuple(r["readings"])) for r in parse_bronze(landing).sensors.collect()}
+    assert {e for e, _ in found} == {1, 3}
