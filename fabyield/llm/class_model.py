@@ -11,10 +11,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabyield.llm.tables import in_fold, read_table
+from fabyield.llm.tables import in_fold, in_slices, read_table
 from fabyield.session import checkpoint, discard
 
 FOLDS, HELD_OUT = 7, 2
@@ -65,8 +65,13 @@ class Vocabulary:
         total, distinct, once, twice = counts.agg(
             F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
         ).first()
-        top = counts.orderBy((F.col("word") != END).cast("int"), F.desc("n"), "word").limit(COMMON_WORDS).collect()
-        common = {bytes(r["word"]): (r["n"], i if i < OWN_TYPES else _ending(bytes(r["word"]))) for i, r in enumerate(top)}
+        # The lowest count that few enough words reach, so that only those are collected.
+        reached = F.sum("words").over(Window.orderBy(F.desc("n")))
+        by_count = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("reached", reached)
+        least = by_count.where(F.col("reached") <= COMMON_WORDS).agg(F.min("n")).first()[0] or total + 1
+        top = [(bytes(r["word"]), r["n"]) for r in counts.where((F.col("n") >= least) | (F.col("word") == END)).collect()]
+        top.sort(key=lambda r: (r[0] != END, -r[1], r[0]))
+        common = {word: (n, i if i < OWN_TYPES else _ending(word)) for i, (word, n) in enumerate(top)}
         return cls(common, total, distinct, min(0.95, max(0.05, once / max(1, once + 2 * twice))))
 
     def type_of(self, word: bytes) -> int:
@@ -88,7 +93,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         known = shared.value
         common = {w: (t, np.log10(n + 1), np.log10(n - known.discount)) for w, (n, t) in known.common.items()}
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text in _texts(batch):
                 words = tokens(text)
