@@ -92,9 +92,11 @@ def class_means(rows: DataFrame) -> DataFrame:
 def rank_by(df: DataFrame, score: Column, group: list[str] = (), position: str = "position") -> DataFrame:
     """Adds a 1-based ``rank``: score descending, NULLs last, ties by smaller position.
 
+    Scores that agree in twelve digits tie; what lies beyond depends on the order of summation.
     The frame has one row per sensor (and group), so the window is small.
     """
-    w = Window.partitionBy(*group).orderBy(score.desc_nulls_last(), F.col(position).asc())
+    settled = F.when(score.isNotNull(), F.format_string("%.11e", score)).cast("double")
+    w = Window.partitionBy(*group).orderBy(settled.desc_nulls_last(), F.col(position).asc())
     return df.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 

@@ -17,4 +17,4 @@
   FROM st
 )
 SELECT 'sensor_' || position AS sensor, f,
-       row_number() OVER (ORDER BY f DESC NULLS LAST, position) AS rank FROM sc
+       row_number() OVER (ORDER BY CAST(format('{:.11e}', f) AS DOUBLE) DESC NULLS LAST, position) AS rank FROM sc

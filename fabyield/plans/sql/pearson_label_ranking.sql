@@ -12,4 +12,4 @@
   SELECT position, CASE WHEN lo < hi AND sl > 0 AND sqrt(v) * sl <> 0 THEN cov / (sqrt(v) * sl) END AS r FROM st
 )
 SELECT 'sensor_' || position AS sensor, r,
-       row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, position) AS rank FROM sc
+       row_number() OVER (ORDER BY CAST(format('{:.11e}', abs(r)) AS DOUBLE) DESC NULLS LAST, position) AS rank FROM sc

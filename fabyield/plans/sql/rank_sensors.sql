@@ -6,5 +6,5 @@
   FROM silver_long GROUP BY position
 )
 SELECT 'sensor_' || position AS sensor,
-       row_number() OVER (ORDER BY gap DESC NULLS LAST, position) AS rank, gap AS mean_difference
+       row_number() OVER (ORDER BY CAST(format('{:.11e}', gap) AS DOUBLE) DESC NULLS LAST, position) AS rank, gap AS mean_difference
 FROM cm

@@ -200,6 +200,12 @@ def test_constant_sensors_stay_constant_over_uneven_partitions(spark):
     assert {r["sensor"]: r["std"] for r in sensor_stats.sensor_moments(table).collect()}["sensor_0"] == 0
 
 
+def test_scores_that_differ_by_rounding_tie(spark):
+    rows = spark.createDataFrame([(1, 0.1 + 0.2), (0, 0.3), (2, None), (3, 0.4)], "position long, gap double")
+    ranks = {r["position"]: r["rank"] for r in sensor_stats.rank_by(rows, F.col("gap")).collect()}
+    assert ranks == {3: 1, 0: 2, 1: 3, 2: 4}
+
+
 def test_declared_lines_of_an_empty_file_are_a_mismatch(spark, scratch):
     files = [
         {"file_id": 1, "export_id": 1, "kind": "matrix"},
