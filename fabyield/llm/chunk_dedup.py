@@ -16,12 +16,9 @@ from fabyield.session import checkpoint
 # The rolling hash covers this many bytes; a cut falls behind one window in 32.
 WINDOW = 16
 CUT_BELOW = (1 << 16) // 32
-# A repeat is removed from this many bytes on. The chunks inside a repeated
-# passage leave out its ends, about 80 bytes in all, so passages of 50 words are
+# A repeat is removed from this many bytes on, so that passages of 50 words are
 # found and single lines of up to 16 words are left alone.
 MIN_BYTES = 96
-# Share of a repeat that must match one earlier document in one piece.
-MIN_ALIGNED = 0.5
 
 # One random number for each byte; zero for the padding between texts.
 _GEAR = np.array([0] + [xxhash.xxh32_intdigest(bytes([b])) & 0xFFFF for b in range(1, 256)], dtype=np.uint16)
@@ -55,14 +52,37 @@ def chunk_bounds(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owner[order], starts[order], np.sort(ends), buffer, first
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, size, digest)`` for every chunk of every text, in bytes; rows without an id or text have none."""
+def run_bounds(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes, np.ndarray]:
+    """Runs of at least ``min_bytes`` that together cover every text of that length, in the form of :func:`chunk_bounds`.
+
+    A run starts at each chunk, and reaches into the next ones where the chunk is short. Long chunks hold several runs, and
+    the last run of a text ends with it. Where a run lies depends on bytes in it or just before it. Runs never split a character.
+    """
+    owner, starts, ends, buffer, first = chunk_bounds(texts)
+    data = np.frombuffer(buffer, dtype=np.uint8)
+    inside = np.maximum(1, (ends - starts) // min_bytes)
+    step = np.arange(inside.sum()) - np.repeat(np.cumsum(inside) - inside, inside)
+    last = first + np.fromiter(map(len, texts), np.int64, len(texts))
+    at = np.concatenate([np.repeat(starts, inside) + step * min_bytes, ends[ends - starts > min_bytes] - min_bytes, last - min_bytes])
+    at = np.unique(at[at >= 0])
+    owner = np.searchsorted(first, at, side="right") - 1
+    fits = at + min_bytes <= last[owner]
+    owner, at = owner[fits], at[fits]
+    end = at + min_bytes
+    for _ in range(3):
+        at = at - ((data[at] & 0xC0) == 0x80)
+        end = end + ((data[end] & 0xC0) == 0x80)
+    return owner, at, end, buffer, first
+
+
+def runs(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``(doc_id, start, size, digest)`` for every run of every text, in bytes; rows without an id or text have none."""
 
     def run(batches):
         digest = xxhash.xxh3_64_intdigest
         for batch in in_slices(batches):
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-            owner, starts, ends, buffer, first = chunk_bounds(texts)
+            owner, starts, ends, buffer, first = run_bounds(texts, min_bytes)
             view = memoryview(buffer)
             digests = np.fromiter((digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
             ids = batch.column("doc_id").to_numpy()
@@ -80,37 +100,29 @@ def chunks(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``(doc_id, start, end, first_doc_id)``: passages that a document with a smaller id has too, in UTF-8 bytes.
 
-    A chunk counts as repeated when its digest occurs in a smaller document.
-    Neighbouring repeated chunks form a span. It is reported from ``min_bytes``
-    on, if at least half of it matches one document, ``first_doc_id``, at one
-    offset; that rules out runs of common phrases from many places. The first
+    A run of ``min_bytes`` counts as repeated when all of it occurs in a smaller document, so common phrases in a new
+    order don't count. Runs that touch and that ``first_doc_id`` was the first to have, in the same place, form one span. Where
+    parts of a passage are older than the rest, its spans name several documents and may overlap. The first
     copy is never reported, nor are repeats inside one document. Rows with equal
     ids are taken for copies of one document. Other columns aren't read.
     """
-    found = chunks(docs)
+    found = runs(docs, min_bytes)
     shared = (
         found.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")
         .select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
-    repeated = found.join(shared, "digest").where("doc_id > first_doc_id").dropDuplicates(["doc_id", "start", "size"])
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    spans = (
-        repeated.withColumn("gap", F.coalesce((F.lag(F.col("start") + F.col("size")).over(in_text) != F.col("start")).cast("int"), F.lit(1)))
-        .withColumn("span", F.sum("gap").over(in_text))
-        .groupBy("doc_id", "span", "first_doc_id", (F.col("first_start") - F.col("start")).alias("offset"))
-        .agg(F.sum("size").alias("size"), F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
-        .groupBy("doc_id", "span")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.max(F.struct("size", (-F.col("first_doc_id")).alias("first"))).alias("best"),
-        )
-    )
-    size = F.col("end") - F.col("start")
-    return spans.where((size >= min_bytes) & (F.col("best.size") >= MIN_ALIGNED * size)).select(
-        "doc_id", "start", "end", (-F.col("best.first")).alias("first_doc_id")
+    repeated = found.join(shared, "digest").where("doc_id > first_doc_id")
+    place = ["doc_id", "first_doc_id", "offset"]
+    in_place = Window.partitionBy(*place).orderBy("start")
+    return (
+        repeated.select("doc_id", "first_doc_id", (F.col("first_start") - F.col("start")).alias("offset"), "start", (F.col("start") + F.col("size")).alias("end"))
+        .withColumn("gap", F.coalesce((F.lag("end").over(in_place) < F.col("start")).cast("int"), F.lit(1)))
+        .withColumn("span", F.sum("gap").over(in_place))
+        .groupBy(*place, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("doc_id", "start", "end", "first_doc_id")
     )
 
 
@@ -122,7 +134,7 @@ def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
         data, kept, at = text.encode(), [], 0
         for span in sorted(spans, key=lambda s: s["start"]):
             kept.append(data[at : span["start"]])
-            at = span["end"]
+            at = max(at, span["end"])
         return b"".join([*kept, data[at:]]).decode(errors="ignore")
 
     return pd.Series([cut(*x) for x in zip(text, spans)], dtype=object)

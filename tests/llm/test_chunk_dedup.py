@@ -28,6 +28,31 @@ def test_repeated_passages_are_found_and_cut(make_docs):
     assert all(passages[d - 100] not in cut[d]["text"] and cut[d]["n_chars"] == len(cut[d]["text"]) for d, _ in found)
 
 
+def test_copies_of_texts_whose_parts_are_older_are_cut(make_docs):
+    old = {k: words(k, 70) for k in (1, 2, 3)}
+    lines = {10 + k: words(10 + k, 12) for k in range(8)}  # each too short to count alone
+    texts = {k: f"{words(20 + k, 50)} {t} {words(30 + k, 50)}" for k, t in (old | lines).items()}
+    texts[100] = " ".join([words(50, 40), old[1], words(51, 40), old[2], words(52, 40), old[3]])
+    texts[101] = f"{words(53, 50)} {' '.join(lines.values())} {words(54, 50)}"
+    texts |= {200: texts[100], 201: f"{words(55, 50)} {' '.join(lines.values())} {words(56, 50)}"}
+    docs = make_docs(texts)
+    for r in chunk_dedup.repeated_spans(docs).collect():
+        assert texts[r["doc_id"]].encode()[r["start"] : r["end"]] in texts[r["first_doc_id"]].encode()
+    cut = {r["doc_id"]: r["text"] for r in chunk_dedup.drop_repeated_spans(docs).collect()}
+    assert cut[200] == "" and cut[101] == texts[101]
+    assert len(cut[201]) < len(texts[201]) - 300 and words(55, 50) in cut[201] and words(56, 50) in cut[201]
+
+
+def test_runs_cover_texts_and_keep_characters_whole():
+    texts = [words(1, 500).encode(), b"", b"short", "日本語😀é".encode() * 90, b"a" * 1000]
+    owner, starts, ends, buffer, first = chunk_dedup.run_bounds(texts, 96)
+    assert set(owner.tolist()) == {0, 3, 4} and (ends - starts >= 96).all()
+    for k in (0, 3, 4):
+        a, b = starts[owner == k] - first[k], ends[owner == k] - first[k]
+        assert a[0] == 0 and b[-1] == len(texts[k]) and (a[1:] <= b[:-1]).all()
+        assert all(texts[k][i:j].decode() for i, j in zip(a, b))
+
+
 def test_odd_rows(odd_docs):
     cut = chunk_dedup.drop_repeated_spans(odd_docs)
     assert cut.columns == odd_docs.columns and cut.count() == odd_docs.count()
