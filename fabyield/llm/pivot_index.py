@@ -20,6 +20,10 @@ COSINE = 0.93
 # with 64 pivots as with 4,000.
 NEAREST, SHARED = 8, 2
 LEAST_PIVOTS = 64
+# No two pivots are as near as this. Many pivots inside one dense group would all be about
+# equally far from its members, which then seldom share two. The bound lies below
+# ``COSINE``, as groups too loose for their pivots to be linked have the same trouble.
+APART = 0.85
 TILE = 1024
 ROWS_PER_CALL = 1 << 13
 
@@ -27,14 +31,27 @@ ROWS_PER_CALL = 1 << 13
 def sample_pivots(vectors: DataFrame, seed: int = 5) -> np.ndarray:
     """Unit-length pivots: as many distinct vectors as the root of their number, at least ``LEAST_PIVOTS``, by hash.
 
-    An inverted list then grows with the root of the number of vectors too.
+    An inverted list then grows with the root of the number of vectors too, except for dense groups, which share their
+    pivots: of vectors closer than ``APART`` only the first is used. Random directions make up for missing pivots.
     Pivots only steer the search; every vector is indexed.
     """
     wanted = max(LEAST_PIVOTS, math.isqrt(vectors.count()))
     rows = vectors.orderBy(F.xxhash64(F.lit(seed), "embedding"), "embedding").select("embedding").limit(wanted).collect()
     size = max((len(r[0]) for r in rows), default=0)
     pivots = np.array([r[0] + [0.0] * (size - len(r[0])) for r in rows], dtype=np.float64).reshape(len(rows), size)
-    return pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
+    pivots = spread_out(pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300))
+    more = np.random.default_rng(seed).normal(size=(max(0, LEAST_PIVOTS - len(pivots)), size))
+    return np.concatenate([pivots, more / np.maximum(np.linalg.norm(more, axis=1, keepdims=True), 1e-300)])
+
+
+def spread_out(pivots: np.ndarray) -> np.ndarray:
+    """The pivots without those closer than ``APART`` to an earlier one that stays."""
+    kept, n = np.empty_like(pivots), 0
+    for pivot in pivots:
+        if not (kept[:n] @ pivot >= APART).any():
+            kept[n] = pivot
+            n += 1
+    return kept[:n]
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:

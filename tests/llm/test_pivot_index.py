@@ -41,3 +41,15 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
         assert found[i]["n_links"] == 0 and found[i]["kept"]
     assert found[1007]["component_id"] == 1006 and found[1009]["component_id"] == 1008
     assert pivot_index.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_links_inside_a_large_dense_group(spark, monkeypatch):
+    monkeypatch.setattr(pivot_index, "LEAST_PIVOTS", 600)  # half of the vectors, so many lie in the group
+    rng = np.random.default_rng(11)
+    for spread in (0.25, 0.32):  # cosines of about 0.94 and 0.91
+        vectors = np.concatenate([rng.normal(size=64) + spread * rng.normal(size=(400, 64)), rng.normal(size=(800, 64))])
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.93).sum() - len(unit)
+        table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+        found = sum(r["n_links"] for r in pivot_index.near_duplicate_vectors(table).collect())
+        assert links > 10_000 and 0.98 * links <= found <= links
