@@ -95,6 +95,16 @@ def fit_cleaning(
     return CleaningFit(width, kept, ratios, medians, n_missing)
 
 
+def once(value: F.Column, use) -> F.Column:
+    """``use(value)``, with ``value`` evaluated once a row.
+
+    A column that a lambda refers to may be an expression by the time the plan
+    is optimized, and would then be built anew for every element. A lambda's own
+    variable never is.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def filled_sensors(fit: CleaningFit, readings: str = "readings") -> F.Column:
     """The kept readings as one array, gaps filled with their column's median.
 
@@ -105,9 +115,11 @@ def filled_sensors(fit: CleaningFit, readings: str = "readings") -> F.Column:
         return F.array().cast("array<double>")
     positions = F.array(*[F.lit(j) for j in fit.kept])
     medians = F.array(*[F.lit(fit.medians.get(j)).cast("double") for j in fit.kept])
-    return F.transform(
-        positions, lambda j, i: F.coalesce(F.get(F.col(readings), j), F.get(medians, i))
-    ).cast("array<double>")
+
+    def fill(row: F.Column) -> F.Column:
+        return F.transform(positions, lambda j, i: F.coalesce(F.get(row, j), F.get(medians, i)))
+
+    return once(F.col(readings), fill).cast("array<double>")
 
 
 def apply_cleaning(units: DataFrame, fit: CleaningFit, keys: list[str], readings: str = "readings") -> DataFrame:

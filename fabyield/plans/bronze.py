@@ -31,7 +31,7 @@ from fabyield.sources.landing import (
     current_unit_lines,
     landing_state,
 )
-from fabyield.session import checkpoint
+from fabyield.session import checkpoint, discard
 from fabyield.sources.storage import write_table
 
 
@@ -100,6 +100,11 @@ class Bronze:
             "export_id", "file_id", "unit_pos", "label", "time_text"
         )
 
+    def release(self) -> None:
+        """Delete what was stored of these units."""
+        parts = [*vars(self).values(), *(silver.rows for silver in self.fits.values())]
+        discard(*(part for part in parts if hasattr(part, "_work_path")))
+
     @property
     def tokens(self) -> DataFrame:
         """The accepted units' text as it was spelled: export_id, file_id, n_tokens, toks."""
@@ -117,15 +122,20 @@ def parse_bronze(landing: Landing) -> Bronze:
     return Bronze(landing)
 
 
-_shared: dict[tuple, Bronze] = {}
+_shared: dict[tuple, tuple[tuple, Bronze]] = {}
 
 
 def shared_bronze(spark: SparkSession, root: str) -> Bronze:
-    """The bronze units of the landing folder, shared by all reports of the session until a file there changes."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), landing_state(spark, root))
-    if key not in _shared:
-        _shared[key] = Bronze(Landing.read(spark, root))
-    return _shared[key]
+    """The bronze units of the landing folder, shared by all reports of the session until a file there changes.
+
+    What was stored of the earlier state is then deleted, so its reports can no longer be read.
+    """
+    key, state = (spark.sparkContext.applicationId, root.rstrip("/")), landing_state(spark, root)
+    if key not in _shared or _shared[key][0] != state:
+        if key in _shared:
+            _shared[key][1].release()
+        _shared[key] = state, Bronze(Landing.read(spark, root))
+    return _shared[key][1]
 
 
 def quarantined_lines(bronze: Bronze) -> DataFrame:

@@ -174,7 +174,7 @@ def excursion_investigation(spark: SparkSession, root: str, k: int = TOP_K) -> D
     """
     rows = silver_of(spark, root).rows
     known = rows.where(F.col("label").isin(-1, 1))
-    share = F.count_if(is_fail(F.col("label"))) / F.count("*")
+    share = F.try_divide(F.count_if(is_fail(F.col("label"))), F.count("*"))
     overall = known.agg(share.alias("p")).first()["p"] or 0.0
     exports = known.groupBy("export_id").agg(F.count("*").alias("units"), share.alias("q"))
     limit = F.lit(overall) + 3 * F.sqrt(F.lit(overall * (1 - overall)) / F.col("units"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
+from fabyield.operators.clean import rename_columns
 from fabyield.operators.outcomes import aggregate_by, is_fail, is_pass, pct
 from fabyield.plans.bronze import Bronze, quarantined_lines, shared_bronze
 from fabyield.plans.incremental import load_new_exports
@@ -33,6 +34,8 @@ from fabyield.sources.storage import new_run_id, write_table
 # A file counts as late when it lands more than this many days after its last unit.
 MAX_LAG_DAYS = 7
 PREVIEW_UNITS = 5
+# Names of the label log's columns, which has no header.
+LABEL_COLUMNS = ("outcome", "tested_at")
 # Days between the end of a month and the closing of its report.
 CLOSING_DAYS = 7
 
@@ -262,15 +265,18 @@ def out_of_order_units(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def longest_fail_runs(spark: SparkSession, root: str) -> DataFrame:
+def longest_fail_runs(spark: SparkSession, root: str, names: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:
     """export_id, units, longest_run, first_unit_pos: each export's longest unbroken run of failed units.
 
     A failed unit's run is named by the last other unit before it, a running
     maximum, so an export of any size is spread over tasks. An unreadable line ends a run.
+    ``names`` are the names of the log's raw columns, the outcome first; another number of names is an error.
     """
     b = shared_bronze(spark, root)
-    fail = F.coalesce(is_fail(F.col("label")) & ~F.col("bad"), F.lit(False))
-    units = b.label_units.select("export_id", "unit_pos", "bad", fail.alias("fail"))
+    raw = b.label_units.select("export_id", "unit_pos", "bad", F.col("label").alias("c0"), F.col("time_text").alias("c1"))
+    raw = rename_columns(raw, list(names), keep=("export_id", "unit_pos", "bad"))
+    fail = F.coalesce(is_fail(F.col(names[0])) & ~F.col("bad"), F.lit(False))
+    units = raw.select("export_id", "unit_pos", "bad", fail.alias("fail"))
     marked = running_max_before(
         units.withColumn("other", F.when(~F.col("fail"), F.col("unit_pos"))), "export_id", "unit_pos", "other"
     )
@@ -364,11 +370,21 @@ def redelivery_audit(landing: Landing) -> DataFrame:
     return out
 
 
+def merge_redeliveries(spark: SparkSession, landing: Landing, store: str) -> None:
+    """Load the first deliveries into an incremental bronze store, then let later ones replace their exports."""
+    first = delivery_order(landing.files).where("delivery = 1").drop("delivery", "deliveries")
+    load_new_exports(spark, landing.only(first), store)
+    load_new_exports(spark, landing, store)
+
+
 def redelivery_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge redeliveries into bronze (current files win) and return the audit, one row per redelivery."""
+    """Merge redeliveries into bronze (current files win) and return the audit, one row per redelivery.
+
+    The first delivery of every file is loaded, then the redelivered exports replace theirs.
+    """
     landing = Landing.read(spark, root)
     wh, run_id = warehouse_root(spark), new_run_id()
-    load_new_exports(spark, landing, f"{wh}/incremental")
+    merge_redeliveries(spark, landing, f"{wh}/incremental")
     write_table(redelivery_audit(landing), wh, "bronze", "redelivery_audit", run_id)
     return spark.read.parquet(f"{wh}/bronze/redelivery_audit/run={run_id}")
 

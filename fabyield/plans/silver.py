@@ -23,6 +23,8 @@ from fabyield.session import checkpoint
 from fabyield.sources.storage import write_table
 
 KEYS = ["export_id", "unit_pos"]
+# Column of the stored silver table that tells units with a matrix line from labels without one.
+HAS_READINGS = "has_readings"
 
 
 @dataclass
@@ -91,6 +93,7 @@ def build_silver(
     spark = rows.sparkSession
     wide = rows.select(
         *KEYS,
+        F.col("sensors").isNotNull().alias(HAS_READINGS),
         *[F.col("sensors")[k].alias(fit.sensor_name(k)) for k in range(fit.n_kept)],
         "label",
         "timestamp",
@@ -104,13 +107,10 @@ def build_silver(
 def rows_from_wide(wide: DataFrame) -> tuple[DataFrame, int]:
     """Turn a stored silver_data table back into rows with a ``sensors`` array, and K.
 
-    A row without a matrix line has every sensor NULL, and gets no array.
+    A row without a matrix line gets no array; with one, it has an array even if no sensor was kept.
     """
     names = sorted(
         (c for c in wide.columns if c.startswith("sensor_")), key=lambda c: int(c.split("_")[1])
     )
-    if not names:
-        return wide.select(*KEYS, F.lit(None).cast("array<double>").alias("sensors"), "label", "timestamp"), 0
     sensors = F.array(*[F.col(c) for c in names]).cast("array<double>")
-    has = F.coalesce(*[F.col(c) for c in names]).isNotNull()
-    return wide.select(*KEYS, F.when(has, sensors).alias("sensors"), "label", "timestamp"), len(names)
+    return wide.select(*KEYS, F.when(F.col(HAS_READINGS), sensors).alias("sensors"), "label", "timestamp"), len(names)

@@ -65,8 +65,9 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-# Folders that checkpoint() wrote in this process and that still exist.
-_written: dict[str, SparkSession] = {}
+# Folders that checkpoint() wrote in this process and that still exist, each with its Hadoop
+# file system and path. These work without the session, so files go even after it was stopped.
+_written: dict[str, tuple] = {}
 
 
 def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -82,7 +83,8 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    _written[path] = spark
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    _written[path] = target.getFileSystem(spark._jsc.hadoopConfiguration()), target
     df.write.mode("errorifexists").parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     stored._work_path = path
@@ -96,15 +98,12 @@ def discard(*stored: DataFrame) -> None:
 
 
 def _remove(path: str) -> None:
-    spark = _written.pop(path, None)
-    if spark is not None:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    if path in _written:
+        files, target = _written.pop(path)
+        files.delete(target, True)
 
 
 @atexit.register
 def _remove_all() -> None:
     for path in list(_written):
-        if _written[path].sparkContext._jsc is None:  # the session has ended
-            return
         _remove(path)

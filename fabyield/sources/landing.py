@@ -46,7 +46,10 @@ class Landing:
 
     def restrict(self, received_before) -> "Landing":
         """The landing state as it was before ``received_before`` (a timestamp literal)."""
-        files = self.files.where(F.col("received_at") < F.lit(received_before))
+        return self.only(self.files.where(F.col("received_at") < F.lit(received_before)))
+
+    def only(self, files: DataFrame) -> "Landing":
+        """The landing state as if only ``files``, rows of the registry, had arrived."""
         ids = files.select("file_id")
         return Landing(
             files=files,

@@ -252,8 +252,8 @@ def column_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batche
     return counts_log, shapes_log
 
 
-def accepted_matrix_files(spark: SparkSession, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
-    """export_id, file_id, width of each export's current matrix file that passes the matrix rules.
+def matrix_verdicts(spark: SparkSession, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
+    """export_id, file_id, width, reasons of each export's current matrix file; an accepted one has no reasons.
 
     The reference width is that of the smallest export id, so it is
     decided at read time, when every file has arrived.
@@ -261,12 +261,26 @@ def accepted_matrix_files(spark: SparkSession, shapes_log: BatchLog, registry: D
     shapes = _current(shapes_log.read(spark).dropDuplicates(["file_id"]), registry, MATRIX)
     ref = shapes.where(F.col("width").isNotNull()).orderBy("export_id").select("width").limit(1).collect()
     n_ref = ref[0]["width"] if ref else None
-    ok = (
-        (F.col("max_tokens") <= F.col("width"))
-        & (F.col("bad_lines") == 0)
-        & (F.col("width") == F.lit(n_ref))
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("max_tokens") > F.col("width"), mx.TOO_MANY_TOKENS),
+            F.when(F.col("bad_lines") > 0, mx.BAD_READING),
+            F.when(F.col("width") != F.lit(n_ref), mx.WIDTH_MISMATCH),
+        )
     )
-    return shapes.where(ok).select("export_id", "file_id", "width")
+    return shapes.select("export_id", "file_id", "width", reasons.alias("reasons"))
+
+
+def accepted_matrix_files(spark: SparkSession, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
+    """export_id, file_id, width of each export's current matrix file that passes the matrix rules."""
+    return matrix_verdicts(spark, shapes_log, registry).where(F.size("reasons") == 0).drop("reasons")
+
+
+def quarantine_exports(spark: SparkSession, shapes_log: BatchLog, registry: DataFrame, out_dir: str) -> str:
+    """Write the exports whose current matrix file is rejected, with the reasons, as they stand now; returns the folder."""
+    path = f"{out_dir}/rejected_exports/{uuid.uuid4().hex[:12]}"
+    matrix_verdicts(spark, shapes_log, registry).where(F.size("reasons") > 0).write.parquet(path)
+    return path
 
 
 def current_matrix_units(spark: SparkSession, units_log: BatchLog, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:

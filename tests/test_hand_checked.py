@@ -1,6 +1,7 @@
 """The ten-unit hand-checked case and the odd inputs around it."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -271,3 +272,40 @@ def test_models_keep_their_laws(spark, data_root):
     rows = scores.join(labels, ["export_id", "unit_pos"]).where("label IN (-1, 1)").collect()
     fails, passes = ([r["p_fail"] for r in rows if r["label"] == k] for k in (1, -1))
     assert np.mean([f > p for f in fails for p in passes]) > 0.6
+
+
+def test_the_fill_reads_each_unit_s_array_once(spark):
+    """The plan builds no array inside the fill's lambda, even where the readings are an expression themselves."""
+    units = spark.range(3).select(*[(F.col("id") + j).cast("double").alias(f"c{j}") for j in range(4)])
+    rows = units.select(F.lit(1).alias("export_id"), F.array("c0", "c1", "c2", "c3").alias("readings"))
+    fit = clean.CleaningFit(4, (0, 2, 3), {}, {2: 5.0}, {})
+    filled = clean.apply_cleaning(rows, fit, ["export_id"])
+    assert [r["sensors"] for r in filled.collect()] == [[i, i + 2, i + 3] for i in range(3)]
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform" in plan and plan.count("(id#") == 4  # each of the four columns is computed in one place
+
+
+def test_units_keep_their_matrix_line_when_no_column_is_kept(spark, scratch):
+    root = fx4(scratch, matrix_lines=["NaN NaN"] * 3)
+    rows = {r["unit_pos"]: r["sensors"] for r in yield_reports.silver_transform(spark, root).collect()}
+    assert rows == {i: [] if i < 3 else None for i in range(10)}
+
+
+def test_no_labelled_unit_gives_no_excursions(spark, scratch):
+    root = fx4(scratch, label_lines=['0 "01/01/2021 00:00:00"'] * 10)
+    assert feature_reports.excursion_investigation(spark, root).count() == 0
+
+
+def test_label_names_must_fit_the_log(spark, scratch):
+    root = fx4(scratch)
+    runs = landing_reports.longest_fail_runs(spark, root, ("result", "when")).collect()
+    assert [tuple(r) for r in runs] == [(1, 10, 2, 8)]
+    with pytest.raises(ValueError):
+        landing_reports.longest_fail_runs(spark, root, ("result",))
+
+
+def test_a_changed_landing_folder_replaces_what_was_stored(spark, scratch):
+    first = shared_bronze(spark, fx4(scratch))
+    path = first.matrix_units._work_path
+    second = shared_bronze(spark, fx4(scratch, matrix_lines=FX4_MATRIX[:4]))
+    assert second.sensors.count() == 4 and not os.path.exists(path.removeprefix("file:"))

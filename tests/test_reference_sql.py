@@ -2,11 +2,11 @@
 
 import pytest
 
-from fabyield.plans import feature_reports, landing_reports, matrix_reports, yield_reports
+from fabyield.plans import feature_reports, landing_reports, limit_reports, matrix_reports, yield_reports
 from fabyield.plans.sql import available, reference_sql
 import oracle
 
-MODULES = (matrix_reports, yield_reports, landing_reports, feature_reports)
+MODULES = (matrix_reports, yield_reports, landing_reports, feature_reports, limit_reports)
 
 
 def _report(name):
