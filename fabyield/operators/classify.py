@@ -103,6 +103,27 @@ def class_sums(rows: DataFrame, centers: list[float], group: str = "fold") -> Cl
     return ClassSums(groups, n, s1, s2, lo, hi)
 
 
+def ranking_scores(sums: ClassSums, exclude=None) -> dict[str, np.ndarray]:
+    """How well each sensor tells the classes apart on all groups but ``exclude``, by signal-to-noise, t, F and Pearson.
+
+    Scores are absolute and NaN where a class has too few rows or nothing varies.
+    """
+    n, s1, s2, _, _ = sums.without(exclude)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean, total = s1 / n, n.sum(0)
+        m2 = np.maximum(s2 - s1 * s1 / n, 0.0)
+        var, gap = m2 / (n - 1), np.abs(mean[0] - mean[1])
+        within = m2.sum(0)
+        between = n[0] * n[1] / total * gap**2
+        scores = {
+            "s2n": gap / np.sqrt(var).sum(0),
+            "t": gap / np.sqrt((var / n).sum(0)),
+            "f": between / (within / (total - 2)),
+            "pearson": np.sqrt(between / (between + within)),
+        }
+    return {method: np.where(within > 0, score, np.nan) for method, score in scores.items()}
+
+
 @dataclass
 class DiagonalModel:
     """A fitted discriminant on a subset of sensor positions."""
@@ -126,9 +147,9 @@ class DiagonalModel:
 
 
 def fit_diagonal(
-    sums: ClassSums, centers: list[float], n_features: int = N_FEATURES, exclude=None
+    sums: ClassSums, centers: list[float], n_features: int = N_FEATURES, exclude=None, chosen: list[int] | None = None
 ) -> DiagonalModel | None:
-    """Fit on all groups but ``exclude``: drop constant sensors, keep the n best by |t|."""
+    """Fit on all groups but ``exclude``: drop constant sensors, keep the n best by |t|, or those that were ``chosen``."""
     n, s1, s2, lo, hi = sums.without(exclude)
     with np.errstate(divide="ignore", invalid="ignore"):
         mean = s1 / n  # class means around the centre
@@ -140,7 +161,7 @@ def fit_diagonal(
     varies = np.minimum(lo[0], lo[1]) < np.maximum(hi[0], hi[1])
     ok = (npass >= 2) & (nfail >= 2) & varies & np.isfinite(t) & (den > 0)
     cand = [p for p in np.argsort(-np.abs(np.where(ok, t, 0.0)), kind="stable") if ok[p]]
-    chosen = [int(p) for p in cand[:n_features]]
+    chosen = [int(p) for p in cand[:n_features]] if chosen is None else [p for p in chosen if ok[p]]
     if not chosen:
         return None
     center, scale, weight, offset = [], [], [], []

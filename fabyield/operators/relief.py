@@ -35,6 +35,32 @@ def block_weights(readings: np.ndarray, labels: np.ndarray, scale: np.ndarray) -
     return total, units
 
 
+def fold_weights(rows: DataFrame, scales: np.ndarray, block_units: int = BLOCK_UNITS) -> np.ndarray:
+    """Relief weights of the rows outside each fold, shape (folds, K).
+
+    ``rows`` has export_id, unit_pos, sensors, label and fold; ``scales`` holds the sensors' ranges outside each fold.
+    """
+    folds, k = scales.shape
+    scales = np.where(scales > 0, scales, np.inf)
+    blocks = max(1, -(-rows.count() // block_units))
+
+    def weigh(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["export_id", "unit_pos"])
+        readings, labels, fold = np.vstack(block["sensors"].to_numpy()), block["label"].to_numpy(), block["fold"].to_numpy()
+        found = [block_weights(readings[fold != f], labels[fold != f], scales[f]) for f in range(folds)]
+        return pd.DataFrame({"fold": range(folds), "weights": [w for w, _ in found], "units": [n for _, n in found]})
+
+    dealt = F.pmod(F.xxhash64("export_id", "unit_pos"), F.lit(blocks)).alias("block")
+    total, units = np.zeros((folds, k)), np.zeros(folds)
+    found = rows.select("export_id", "unit_pos", "sensors", "label", "fold").groupBy(dealt)
+    # One row for each fold and block of about a thousand units, summed up by position before they are collected.
+    sums = found.applyInPandas(weigh, "fold long, weights array<double>, units long")
+    sums = sums.select("fold", "units", F.posexplode("weights").alias("pos", "weight")).groupBy("fold", "pos")
+    for r in sums.agg(F.sum("weight").alias("weight"), F.sum("units").alias("units")).collect():
+        total[r["fold"], r["pos"]], units[r["fold"]] = r["weight"], r["units"]
+    return total / np.maximum(units, 1)[:, None]
+
+
 def relief_weights(rows: DataFrame, ranges: list[float], block_units: int = BLOCK_UNITS) -> np.ndarray:
     """Relief weight per sensor of ``rows`` (export_id, unit_pos, sensors, label in -1/1)."""
     scale = np.array([r if r and r > 0 else np.inf for r in ranges], dtype=np.float64)

@@ -33,6 +33,7 @@ QUANTILE_ACCURACY = 10_000
 # Units tested at or after this time are scored by a model trained on earlier units.
 SCORING_CUTOFF = "2022-07-01 00:00:00"
 
+BENCHMARK_METHODS = ("s2n", "t", "f", "pearson", "relief", "gram_schmidt")
 RANKING_METHODS = {"mean_gap": None, "s2n": "s2n", "t": "t", "f": "f", "pearson": "pearson"}
 
 
@@ -285,6 +286,60 @@ def fail_classifier_cv(
     )
 
 
+def _fold_choices(rows: DataFrame, stats: classify.ClassSums, centers: list[float], n_folds: int, n_features: int) -> dict[str, dict[int, list[int]]]:
+    """By method and fold, the positions of the sensors that the method finds best on the other folds."""
+    products = gram.fold_products(rows, centers)
+    ranges = np.array([(hi.max(0) - lo.min(0)) for _, _, _, lo, hi in map(stats.without, range(n_folds))])
+    weights = relief.fold_weights(rows, np.where(np.isfinite(ranges), ranges, 0.0))
+    chosen: dict[str, dict[int, list[int]]] = {method: {} for method in BENCHMARK_METHODS}
+    for f in range(n_folds):
+        varies = ranges[f] > 0
+        scores = classify.ranking_scores(stats, f) | {"relief": weights[f]}
+        for method, score in scores.items():
+            known = varies & np.isfinite(score)
+            order = np.argsort(-np.where(known, score, -np.inf), kind="stable")
+            chosen[method][f] = [int(p) for p in order[:n_features] if known[p]]
+        train = sum((g for fold, g in products.items() if fold != f), np.zeros((len(centers) + 2,) * 2))
+        steps = selection.forward_selection(gram.centred(train), np.flatnonzero(varies).tolist(), n_features, int(train[-1, -1]))
+        chosen["gram_schmidt"][f] = [p for p, _ in steps]
+    return chosen
+
+
+def feature_method_benchmark(
+    spark: SparkSession, root: str, n_folds: int = classify.N_FOLDS, n_features: int = TOP_FEATURES
+) -> DataFrame:
+    """method, and mean and sample standard deviation over the folds of ber, tpr and tnr in percent.
+
+    Six ways of ranking sensors, each judged by how well a classifier on its 40
+    best predicts failure. All share the folds. Sensors are standardized, chosen
+    and weighted on the other nine folds only, from statistics that are kept by
+    fold: one pass over the units for each kind of statistic, not for each fold.
+    """
+    s = silver_of(spark, root)
+    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded")
+    centers = _centers(rows, s.n_sensors)
+    stats = classify.class_sums(rows, centers, "fold")
+    chosen = _fold_choices(rows, stats, centers, n_folds, n_features)
+    models = {
+        method: {f: classify.fit_diagonal(stats, centers, exclude=f, chosen=picks) for f, picks in by_fold.items()}
+        for method, by_fold in chosen.items()
+    }
+    right = [
+        F.count_if(F.coalesce(classify.fail_score(by_fold) > 0, F.lit(False)) == (F.col("label") == 1)).alias(method)
+        for method, by_fold in models.items()
+    ]
+    counted = rows.groupBy("fold", "label").agg(F.count("*").alias("n"), *right)
+    methods = F.array(*(F.struct(F.lit(m).alias("method"), F.col(m).alias("right")) for m in BENCHMARK_METHODS))
+    rate = F.try_divide(100.0 * F.col("right"), F.col("n"))
+    folds = counted.select("fold", "label", "n", F.inline(methods)).groupBy("method", "fold").agg(
+        F.max(F.when(F.col("label") == 1, rate)).alias("tpr"), F.max(F.when(F.col("label") == -1, rate)).alias("tnr")
+    )
+    folds = folds.withColumn("ber", 100 - (F.col("tpr") + F.col("tnr")) / 2)
+    measures = [f(m).alias(f"{m}_{name}") for m in ("ber", "tpr", "tnr") for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
+    every = spark.createDataFrame([(m,) for m in BENCHMARK_METHODS], "method string")
+    return every.join(folds.groupBy("method").agg(*measures), "method", "left")
+
+
 def unit_fail_scores(
     spark: SparkSession, root: str, cutoff: str = SCORING_CUTOFF, n_features: int = TOP_FEATURES
 ) -> DataFrame:
