@@ -31,7 +31,8 @@ LOG_SCHEMA = (
 )
 
 
-def _complete_folders(spark: SparkSession, path: str) -> list[str]:
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of ``path`` that were written to the end."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(path)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,7 +48,7 @@ def _complete_folders(spark: SparkSession, path: str) -> list[str]:
 
 def load_log(spark: SparkSession, store: str) -> DataFrame:
     """Every committed load-log entry."""
-    paths = _complete_folders(spark, f"{store}/load_log")
+    paths = complete_folders(spark, f"{store}/load_log")
     if not paths:
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(*paths)
@@ -129,7 +130,7 @@ def load_new_exports(spark: SparkSession, landing: Landing, store: str) -> str |
 
 def _rows_of_latest(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
     latest = accepted_loads(spark, store).select("export_id", "load_id")
-    paths = _complete_folders(spark, f"{store}/{table}")
+    paths = complete_folders(spark, f"{store}/{table}")
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).option("basePath", f"{store}/{table}").parquet(*paths)

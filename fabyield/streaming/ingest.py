@@ -297,3 +297,24 @@ def missing_counts_view(spark: SparkSession, counts_log: BatchLog, shapes_log: B
     return counts.groupBy("pos").agg(
         F.sum("units").cast("bigint").alias("units"), F.sum("n_missing").cast("bigint").alias("n_missing")
     ).select(F.concat(F.lit("c"), F.col("pos").cast("string")).alias("column"), "units", "n_missing")
+
+
+# Pairing ----------------------------------------------------------------------
+
+
+def paired_units(
+    spark: SparkSession, label_log: BatchLog, units_log: BatchLog, shapes_log: BatchLog, registry: DataFrame
+) -> DataFrame:
+    """export_id, unit_pos, readings, label, timestamp: each unit's readings with its outcome, as far as they have landed.
+
+    The two files of an export may land in either order and any time apart.
+    What landed first waits in its log, not in memory, and shows with the other
+    side null until then. A redelivery replaces its own side only. Exports
+    whose current matrix file is rejected have no rows.
+    """
+    verdicts = matrix_verdicts(spark, shapes_log, registry)
+    readings = current_matrix_units(spark, units_log, shapes_log, registry)
+    outcomes = current_label_units(spark, label_log, registry).join(
+        verdicts.where(F.size("reasons") > 0), "export_id", "left_anti"
+    )
+    return readings.join(outcomes, ["export_id", "unit_pos"], "full_outer")
