@@ -20,11 +20,14 @@ from fabyield.session import checkpoint, discard
 FOLDS, HELD_OUT = 7, 2
 END = b""  # the token behind a text's last word
 CLASSES = 64
-SWEEPS = 4
-# The most frequent words are classed one by one, the others by their endings,
-# so the statistics for clustering have a fixed size and new words have a class.
-OWN_TYPES, ENDING_TYPES, ENDING_BYTES = 4096, 4096, 3
-TYPES = OWN_TYPES + ENDING_TYPES
+SWEEPS = 8
+# Exchange moves the most frequent words, whose pairs are all counted, until each is in its best class. The words after
+# them then take the class that their own neighbours make likeliest. Rarer and new words share types by their endings.
+# All statistics for clustering so have a fixed size.
+EXCHANGED = 2048
+TYPES, ENDING_TYPES, ENDING_BYTES = 1 << 15, 4096, 3
+OWN_TYPES = TYPES - ENDING_TYPES
+UNKNOWN = -1  # the class of types that have none yet
 # Words whose counts every task holds; the counts of all others are joined.
 COMMON_WORDS = 1 << 17
 TYPES_PER_ROW = 256
@@ -131,27 +134,51 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _sequence(batch: pa.RecordBatch) -> np.ndarray:
+    """The types of all texts in a row. Each text ends with the end token, which also stands before the next one."""
+    return np.frombuffer(b"".join([b"\0\0", *batch.column("types").to_pylist()]), dtype=np.uint16).astype(np.int64)
+
+
+def frequent_pairs(encoded: DataFrame) -> np.ndarray:
+    """Rows (type, next type, count) of all pairs of the ``EXCHANGED`` most frequent types; at most the square of their number."""
+
+    def count(batches):
+        sums = np.zeros(EXCHANGED**2, dtype=np.int64)
+        for batch in batches:
+            types = _sequence(batch)
+            both = (types[:-1] < EXCHANGED) & (types[1:] < EXCHANGED)
+            sums += np.bincount(types[:-1][both] * EXCHANGED + types[1:][both], minlength=EXCHANGED**2)
+        seen = np.flatnonzero(sums)
+        yield pa.record_batch([pa.array(seen.astype(np.int32)), pa.array(sums[seen])], ["pair", "n"])
+
+    found = encoded.select("types").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pair, n = (found.column(c).to_numpy().astype(np.int64) for c in ("pair", "n"))
+    return np.column_stack([pair // EXCHANGED, pair % EXCHANGED, n])
+
+
 def neighbours(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
     """For each type, how often each class stands before it and after it: an array (2, ``TYPES``, ``CLASSES``).
 
-    Its size doesn't depend on the corpus. Tasks send their sums in rows of ``TYPES_PER_ROW`` types, which are added up by key.
+    Types without a class don't count as neighbours. The result's size doesn't depend on the corpus. Tasks send their sums in rows of ``TYPES_PER_ROW`` types, which are added up by key.
     """
 
     def count(batches):
-        sums = np.zeros((2, TYPES * CLASSES), dtype=np.int64)
+        sums = np.zeros((2, TYPES * CLASSES), dtype=np.int32)
         for batch in batches:
             # Each text ends with the end token, which also stands before the next one.
-            types = np.frombuffer(b"".join([b"\0\0", *batch.column("types").to_pylist()]), dtype=np.uint16).astype(np.int64)
+            types = _sequence(batch)
             of = classes[types]
-            sums[0] += np.bincount(types[1:] * CLASSES + of[:-1], minlength=TYPES * CLASSES)
-            sums[1] += np.bincount(types[:-1] * CLASSES + of[1:], minlength=TYPES * CLASSES)
+            for side, near, far in ((0, types[1:], of[:-1]), (1, types[:-1], of[1:])):
+                known = far != UNKNOWN
+                sums[side] += np.bincount(near[known] * CLASSES + far[known], minlength=TYPES * CLASSES).astype(np.int32)
         parts = sums.reshape(2, -1, TYPES_PER_ROW * CLASSES).transpose(1, 0, 2)
         yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "sums"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(s, dtype=np.int64) for s in rows["sums"])
+        total = sum(np.frombuffer(s, dtype=np.int32 if len(s) == small else np.int64).astype(np.int64) for s in rows["sums"])
         return pd.DataFrame({"part": rows["part"].iloc[:1], "sums": [total.tobytes()]})
 
+    small = 4 * 2 * TYPES_PER_ROW * CLASSES  # bytes of one task's sums; those of many are twice as wide
     found = encoded.select("types").mapInArrow(count, "part int, sums binary")
     while_many = found.withColumn("task", F.spark_partition_id() % 16).groupBy("part", "task").applyInPandas(add, "part int, sums binary")
     rows = while_many.groupBy("part").applyInPandas(add, "part int, sums binary").collect()
@@ -165,34 +192,69 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """One sweep: each type in turn moves to the class that makes the corpus likeliest.
+def likelihood(classes: np.ndarray, pairs: np.ndarray) -> float:
+    """The part of the log-likelihood of pairs of words that depends on their classes."""
+    table = np.zeros((CLASSES, CLASSES))
+    np.add.at(table, (classes[pairs[:, 0]], classes[pairs[:, 1]]), pairs[:, 2])
+    return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
+
+
+def exchange(classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """One sweep: each word in turn moves to the class that makes the corpus likeliest, given where all others are now.
 
-    The likelihood of a class bigram model changes only in the row, the column
-    and the size of the classes that a type leaves and joins.
+    ``pairs`` has rows (word, next word, count). A move changes the row, the
+    column and the sums of the classes that a word leaves and joins, so the
+    likelihood is never lower afterwards. Word 0, the end, has class 0 for itself.
     """
-    classes, size = classes.copy(), before.sum(axis=1)
-    pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs.T, classes, before)
-    for t in np.argsort(-size, kind="stable"):
-        if not size[t] or t == 0:
-            continue
-        pairs[:, classes[t]] -= before[t]
-        pairs[classes[t]] -= after[t]
-        pairs = np.maximum(pairs, 0)
-        total = pairs.sum(axis=0)
+    classes = classes.copy()
+    table = np.zeros((CLASSES, CLASSES))
+    np.add.at(table, (classes[pairs[:, 0]], classes[pairs[:, 1]]), pairs[:, 2])
+    others = pairs[pairs[:, 0] != pairs[:, 1]]
+    twice = dict(pairs[pairs[:, 0] == pairs[:, 1]][:, [0, 2]].tolist())
+    sides = []
+    for own, other in ((0, 1), (1, 0)):
+        rows = others[np.argsort(others[:, own], kind="stable")]
+        sides.append((rows[:, other], rows[:, 2], np.searchsorted(rows[:, own], np.arange(len(classes) + 1))))
+    for word in range(1, len(classes)):
+        after, before = (
+            np.bincount(classes[far[at[word] : at[word + 1]]], n[at[word] : at[word + 1]], CLASSES) for far, n, at in sides
+        )
+        same, old = twice.get(word, 0), classes[word]
+        table[old] -= after
+        table[:, old] -= before
+        table[old, old] -= same
+        rows, columns, cell = table.sum(axis=1), table.sum(axis=0), np.diag(table)
         gain = (
-            (_xlogx(pairs.T + before[t]) - _xlogx(pairs.T)).sum(axis=1)
-            + (_xlogx(pairs + after[t]) - _xlogx(pairs)).sum(axis=1)
-            - 2 * (_xlogx(total + size[t]) - _xlogx(total))
+            (_xlogx(table + after) - _xlogx(table)).sum(axis=1)
+            + (_xlogx(table.T + before) - _xlogx(table.T)).sum(axis=1)
+            + _xlogx(cell + after + before + same) - _xlogx(cell + after) - _xlogx(cell + before) + _xlogx(cell)
+            - _xlogx(rows + after.sum() + same) + _xlogx(rows)
+            - _xlogx(columns + before.sum() + same) + _xlogx(columns)
         )
-        gain[0] = -np.inf  # the end has a class of its own
-        classes[t] = int(np.argmax(gain))
-        pairs[:, classes[t]] += before[t]
-        pairs[classes[t]] += after[t]
+        gain[0] = -np.inf
+        best = int(np.argmax(gain))
+        if gain[best] <= gain[old] + 1e-9 * abs(gain[old]):
+            best = old
+        classes[word] = best
+        table[best] += after
+        table[:, best] += before
+        table[best, best] += same
     return classes
 
 
+def likeliest(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The classes, with each type that has none in the class that makes it likeliest between its neighbours."""
+    known = classes != UNKNOWN
+    table = np.zeros((CLASSES, CLASSES))
+    np.add.at(table.T, classes[known], before[known])
+    size = table.sum(axis=0) + 1
+    share = size / size.sum()
+    step = np.log((table + PRIOR * share) / (table.sum(axis=1, keepdims=True) + PRIOR))
+    scores = before @ (step - np.log(size)) + after @ step.T
+    scores[:, 0] = -np.inf
+    return np.where(known, classes, scores.argmax(axis=1))
+
+
 @dataclass
 class ClassModel:
     """``P(word | text before it) = P(class | class before) * P(word | class)``, in log10.
@@ -220,11 +282,14 @@ class ClassModel:
 
 
 def fit(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> ClassModel:
-    """Cluster the types by exchange, counting their neighbours anew over the whole corpus before each sweep."""
-    classes = np.arange(TYPES) % (CLASSES - 1) + 1
+    """Cluster the frequent words by exchange and the other types by their neighbours, from counts over the whole corpus."""
+    classes = np.full(TYPES, UNKNOWN)
+    classes[:EXCHANGED] = np.arange(EXCHANGED) % (CLASSES - 1) + 1
     classes[0] = 0
+    pairs = frequent_pairs(encoded)
     for _ in range(SWEEPS):
-        classes = exchange(classes, *neighbours(encoded, classes))
+        classes[:EXCHANGED] = exchange(classes[:EXCHANGED], pairs)
+    classes = likeliest(classes, *neighbours(encoded, classes))
     shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def by_type(batches):

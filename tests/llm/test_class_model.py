@@ -44,6 +44,35 @@ def test_probabilities_of_the_next_word_sum_to_one():
     assert np.allclose(known.sum(axis=1) + new.sum(axis=1), 1)
 
 
+def test_no_sweep_lowers_the_likelihood_and_each_move_is_the_best(monkeypatch):
+    monkeypatch.setattr(m, "CLASSES", 5)
+    rng = np.random.default_rng(2)
+    text = [0, *rng.choice(12, 3000, p=np.arange(12, 0, -1) / 78).tolist(), 0]
+    text = [w for i, w in enumerate(text) if w % 3 != text[i - 1] % 3 or rng.random() < 0.4]  # made up: some kinds follow others
+    pairs = np.array([(a, b, n) for (a, b), n in Counter(zip(text, text[1:])).items()])
+    classes = np.arange(12) % 4 + 1
+    classes[0] = 0
+    first = last = m.likelihood(classes, pairs)
+    for _ in range(6):
+        classes = m.exchange(classes, pairs)
+        assert m.likelihood(classes, pairs) >= last - 1e-6
+        last = m.likelihood(classes, pairs)
+        # The last word moved when all others were where they are now.
+        options = [m.likelihood(np.array([*classes[:-1], c]), pairs) for c in range(1, 5)]
+        assert last >= max(options) - 1e-6
+    assert last > first
+
+
+def test_other_words_join_the_class_of_their_neighbours():
+    classes = np.full(m.TYPES, m.UNKNOWN)
+    classes[:3] = 0, 1, 2
+    before, after = np.zeros((2, m.TYPES, m.CLASSES))
+    before[1, 2], before[2, 1], after[1, 2], after[2, 1] = 90, 90, 90, 90  # the classes take turns
+    before[7, 1] = after[7, 1] = 3
+    before[8, 2] = after[8, 2] = 3
+    assert m.likeliest(classes, before, after)[[0, 1, 2, 7, 8]].tolist() == [0, 1, 2, 2, 1]
+
+
 def test_word_order_is_learned(make_docs):
     # Made up: words of two kinds take turns, so the kind of the next word is known.
     texts = {k: " ".join(f"{'ab'[i % 2]}{(k * 7 + i * i) % 40}" for i in range(60)) for k in range(200)}
