@@ -107,14 +107,17 @@ def vector_links(distinct: DataFrame, cosine: float = COSINE) -> tuple[DataFrame
     listed = checkpoint(distinct.withColumn("order", nearest("embedding")), "pivot-orders")
     lists = listed.withColumn("pivot", F.explode("order")).withColumn("size", F.size("embedding"))
     key = ["label", "size", "pivot"]
-    tiles = lists.groupBy(*key).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    tiles = lists.groupBy(*key).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("rows"))
+    tiles = checkpoint(tiles, "pivot-tiles")
+    # Each vector is copied to all tiles of its list, so the copies are what calls share out.
+    copied = tiles.agg(F.coalesce(F.sum(F.col("rows") * F.col("tiles")), F.lit(0))).first()[0]
     blocks = (
-        lists.join(tiles, key)
+        lists.join(tiles.drop("rows"), key)
         .withColumn("tile", F.pmod(F.xxhash64("vec"), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("block", F.xxhash64(*key, F.least("tile", "other"), F.greatest("tile", "other")))
     )
-    calls = 1 + NEAREST * listed.count() // ROWS_PER_CALL
+    calls = 1 + copied // ROWS_PER_CALL
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
