@@ -73,8 +73,9 @@ def mix(
     max_epochs: int = MAX_EPOCHS,
     tokens: Column | None = None,
     seed: int = SEED,
+    epoch: str = "epoch",
 ) -> DataFrame:
-    """The rows of ``docs`` chosen for the mixture, once for each ``epoch`` that uses them.
+    """The rows of ``docs`` chosen for the mixture, once for each epoch that uses them.
 
     The tree's levels are ``domain`` and the columns ``lang`` and ``source``; a
     null is a name of its own. ``weights`` has the shares among siblings by level
@@ -85,7 +86,7 @@ def mix(
     Each epoch puts a leaf's documents into another order, seeded by ``seed``. A leaf takes
     whole epochs, then the beginning of the next one as far as its budget
     reaches. Rows equal in id and text are taken or left together. The result has the columns
-    of ``docs`` and ``epoch``, which replaces a column of that name.
+    of ``docs`` and the epoch's number under the name ``epoch``, which replaces a column of that name. All others stay as they are.
 
     A leaf may hold any share of the rows: its last epoch is cut by the token
     sums of ranges of the order, then by the documents in the one range where
@@ -93,12 +94,14 @@ def mix(
     """
     path = [f"_{level}" for level in LEVELS]
     size = tokens if tokens is not None else F.ceil(F.octet_length("text") / 4)
+    kept = [c for c in docs.columns if c != epoch]
     marked = docs.select(
-        *(F.col(f"`{c}`") for c in docs.columns if c != "epoch"),
+        F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_doc"),  # apart from the names used here
         *(F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in zip(path, (domain, F.col("lang"), F.col("source")))),
         F.xxhash64("doc_id", "text").alias("_row"),
+        F.coalesce(size, F.lit(0)).cast("long").alias("_tokens"),
     )
-    narrow = checkpoint(marked.select(*path, "_row", F.coalesce(size, F.lit(0)).cast("long").alias("_tokens")), "mix-rows")
+    narrow = checkpoint(marked.drop("_doc"), "mix-rows")
     leaves = narrow.groupBy(*path).agg(F.sum("_tokens").alias("tokens"))
     whole = F.floor(F.col("budget") / F.col("tokens"))
     leaves = checkpoint(
@@ -132,8 +135,8 @@ def mix(
         marked.join(cuts, path)
         .withColumn("_taken", taken)
         .where("_taken > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_taken").cast("int"))))
-        .select(*(F.col(f"`{c}`") for c in docs.columns if c != "epoch"), "epoch")
+        .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_taken").cast("int"))))
+        .select(*(F.col(f"_doc.`{c}`") for c in kept), F.col("_epoch").alias(epoch))
     )
 
 

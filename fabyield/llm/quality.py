@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield.llm.tables import in_fold, read_table
+from fabyield.llm.tables import in_fold, read_table, unused
 
 BUCKETS = 1 << 14
 NGRAMS = (2, 3, 4)
@@ -111,25 +111,33 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return fit([text.encode() for _, text, _ in found], np.array([q for _, _, q in found], dtype=np.int64))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality, from the text alone; null texts count as empty."""
+def score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``, the probability of good quality, from the text alone; null texts count as empty.
+
+    An existing column of that name is replaced.
+    """
 
     def run(batches):
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             scores = pa.array([model.score(t.as_py() or b"") for t in texts], pa.float64())
-            kept = [i for i, name in enumerate(batch.schema.names) if name != "score"]
+            kept = [i for i, other in enumerate(batch.schema.names) if other != name]
             yield pa.record_batch(
-                [*(batch.column(i) for i in kept), scores], [*(batch.schema.names[i] for i in kept), "score"]
+                [*(batch.column(i) for i in kept), scores], [*(batch.schema.names[i] for i in kept), name]
             )
 
-    schema = docs.drop("score").schema.add("score", "double")
+    schema = docs.drop(name).schema.add(name, "double")
     return docs.mapInArrow(run, schema)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score ``threshold`` or more."""
-    return score(docs, fit_on_labels(docs, labels)).where(F.col("score") >= threshold).select(docs.columns)
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns as they were.
+
+    Null and empty texts are scored as empty ones, repeated rows each by themselves. An empty table stays empty.
+    """
+    name = unused(docs, "quality_score")
+    scored = score(docs, fit_on_labels(docs, labels), name)
+    return scored.where(F.col(name) >= threshold).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 from made_up import words
 
 # Columns that operators use inside; input tables may have them too.
-CLASHING = ["ids", "score", "epoch", "bits", "component", "size", "digest", "next", "range", "label", "rows", "types"]
+CLASHING = ["ids", "score", "epoch", "bits", "component", "size", "digest", "next", "range", "label", "rows", "types", "epochs", "cut", "_row", "_doc"]
 
 
 @pytest.fixture(scope="session")

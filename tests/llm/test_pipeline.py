@@ -17,6 +17,7 @@ def test_stages_keep_clean_documents_and_columns(spark, make_docs, scratch):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, scratch)
         assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select("score", "epoch", "epochs", "cut", "_row").distinct().collect()} == {("x",) * 5}
         ids.append({r["doc_id"] for r in kept.select("doc_id").collect()})
     clean = set(range(300)) | {2000 + k for k in range(10)}
     assert len(ids[0] & clean) >= 305 and len([i for i in ids[0] if i >= 3000]) <= 3
