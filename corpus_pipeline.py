@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.llm import byte_pairs, chunk_dedup, mixing, quality, simhash
-from fabyield.llm.tables import read_table
+from fabyield.llm.tables import read_table, unused
 from fabyield.session import checkpoint, discard
 
 
@@ -32,8 +32,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents by the target weights of their languages; scarce ones appear once for each epoch that uses them."""
-    columns = docs.columns
-    return mixing.mix(docs, mixing.source_domain()).select(*(F.col(f"`{c}`") for c in columns))
+    mixed = mixing.mix(docs, mixing.source_domain(), epoch=unused(docs, "epoch"))
+    return mixed.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
