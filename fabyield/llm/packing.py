@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 from zlib import crc32
 
@@ -25,9 +26,11 @@ END = 1
 OPEN_WINDOWS = 32
 # Left-over windows that one call merges.
 WINDOWS_PER_CALL = 128
-# A worker forgets its encoded words when it has so many; they are encoded anew if they return.
+# A worker forgets half of its encoded words when it has so many; they are encoded anew if they return.
 WORDS_KEPT = 1 << 19
 TOKENS_AT_ONCE = 1 << 20
+# Marks that are a token of their own behind a letter, at the end of a word.
+MARKS = tuple(".,;:!?")
 
 PIECES = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
@@ -46,15 +49,21 @@ class WordIds:
     def __reduce__(self):
         return WordIds, (self.tokenizer,)
 
+    def _learn(self, words: set[str]) -> None:
+        new = list(words.difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, np.int32).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as 32-bit numbers."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        split = [text.split(" ") for text in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.int32).tobytes()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > WORDS_KEPT:  # words met first are met most
+            self.known = dict(islice(self.known.items(), WORDS_KEPT // 2))
+        new = set().union(*split).difference(self.known)
+        marked = {word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha()}
+        self._learn(new.difference(marked).union(MARKS, (word[:-1] for word in marked)))
+        self.known.update({word: self.known[word[:-1]] + self.known[word[-1]] for word in marked})
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
