@@ -32,7 +32,7 @@ TOKENS_AT_ONCE = 1 << 20
 # Marks that are a token of their own behind a letter, at the end of a word.
 MARKS = tuple(".,;:!?")
 
-PIECES = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 # A stretch of one document's ids: document, ids before it, the ids, and the document's number of ids.
 Piece = tuple[int | None, int, np.ndarray, int]
@@ -127,15 +127,19 @@ def _rows(sequence: list[Piece], number: int) -> Iterator[tuple]:
 def _batch(rows: list[tuple], more: dict[str, pa.Array]) -> pa.RecordBatch:
     doc, start, ids, total, number, offset = zip(*rows)
     lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), np.concatenate(ids))
-    columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), lists, *(pa.array(x, pa.int64()) for x in (total, number, offset))]
-    return pa.record_batch([*columns, *more.values()], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", *more])
+    sums = [crc32(x.astype("<i4", copy=False)) for x in ids]
+    numbers = {"doc_id": doc, "start": start, "length": list(map(len, ids)), "ids_crc32": sums, "doc_tokens": total, "sequence_id": number, "offset": offset}
+    columns = {name: pa.array(x, pa.int64()) for name, x in numbers.items()} | {"ids": lists} | more
+    names = [*(column.split()[0] for column in PIECES.split(", ")), *more]
+    return pa.record_batch([columns[name] for name in names], names)
 
 
 def packed(docs: DataFrame, vocabulary: str, size: int = WINDOW, limit: int = OPEN_WINDOWS, end: int = END) -> DataFrame:
     """The texts' token ids in sequences of ``size`` ids, with one row for each piece of a document.
 
-    Returns ``doc_id, start, ids, doc_tokens, sequence_id, offset``: the piece's
-    place in its document and in its sequence. Each text is followed by the id
+    Returns ``doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id, offset``:
+    the piece's place in its document and in its sequence, and its ids with
+    their CRC-32 as little-endian 32-bit numbers. Each text is followed by the id
     ``end``, so a null or empty text still has one id. Every id lies in exactly
     one piece. Each partition packs its texts with ``limit`` windows open. Those
     left open at the end are dealt to calls of bounded size and merged there.
@@ -170,7 +174,7 @@ def packed(docs: DataFrame, vocabulary: str, size: int = WINDOW, limit: int = OP
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     windows = checkpoint(texts.mapInArrow(run, f"{PIECES}, whole boolean"), "packed")
     left = windows.where("NOT whole").drop("whole")
-    calls = 1 + (left.agg(F.sum(F.size("ids"))).first()[0] or 0) // (WINDOWS_PER_CALL * size)
+    calls = 1 + (left.agg(F.sum("length")).first()[0] or 0) // (WINDOWS_PER_CALL * size)
 
     def merged(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
@@ -191,22 +195,6 @@ def _read(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def digests(pieces: DataFrame) -> DataFrame:
-    """The pieces with the length and CRC-32 of their ids, as little-endian 32-bit numbers, in place of the ids."""
-
-    def run(batches):
-        for batch in batches:
-            ids = [np.asarray(x.values) for x in batch.column("ids")]
-            sums = pa.array([crc32(x.astype("<i4").tobytes()) for x in ids], pa.int64())
-            lengths = pa.array([len(x) for x in ids], pa.int64())
-            columns = {name: batch.column(name) for name in ("doc_id", "start")} | {"length": lengths, "ids_crc32": sums}
-            columns |= {name: batch.column(name) for name in ("doc_tokens", "sequence_id", "offset")}
-            yield pa.record_batch(list(columns.values()), list(columns))
-
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return pieces.mapInArrow(run, schema)
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 ids, with a checksum of its ids."""
-    return digests(packed(read_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}"))
+    return packed(read_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}").drop("ids")

@@ -1,5 +1,6 @@
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -60,4 +61,5 @@ def test_odd_rows(odd_docs):
     sixth = [p for p in pieces if p["doc_id"] == 6]  # a repeated row is packed twice
     assert sum(len(p["ids"]) for p in sixth) == 2 * sixth[0]["doc_tokens"]
     assert packing.packed(odd_docs.limit(0), VOCABULARY).count() == 0
-    assert packing.digests(packing.packed(odd_docs, VOCABULARY)).count() == len(pieces)
+    for p in pieces:
+        assert (p["length"], p["ids_crc32"]) == (len(p["ids"]), crc32(np.array(p["ids"], "<u4").tobytes()))
