@@ -13,12 +13,14 @@ from pyspark.sql.types import StringType
 from fabyield.llm.tables import in_slices, read_table
 from fabyield.session import checkpoint
 
-# The rolling hash covers this many bytes; a cut falls behind one window in 32.
+# The rolling hash covers this many bytes; a cut falls behind one window in 24.
 WINDOW = 16
-CUT_BELOW = (1 << 16) // 32
-# A repeat is removed from this many bytes on, so that passages of 50 words are
-# found and single lines of up to 16 words are left alone.
-MIN_BYTES = 96
+CUT_BELOW = (1 << 16) // 24
+# Text without cuts, such as one character over and over, is cut after this many bytes.
+MAX_CHUNK = 256
+# A repeat is a run of whole chunks that together have this many bytes at least, about 26 words. A passage begins and
+# ends inside a chunk, so it must be longer to hold such a run for sure: 97 in 100 passages of 50 words do.
+MIN_BYTES = 160
 
 # One random number for each byte; zero for the padding between texts.
 _GEAR = np.array([0] + [xxhash.xxh32_intdigest(bytes([b])) & 0xFFFF for b in range(1, 256)], dtype=np.uint16)
@@ -45,75 +47,81 @@ def chunk_bounds(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     text = np.searchsorted(first, cuts, side="right") - 1
     inside = (cuts > first[text]) & (cuts < first[text] + sizes[text])
     filled = np.flatnonzero(sizes)
-    starts = np.concatenate([first[filled], cuts[inside]])
-    ends = np.concatenate([cuts[inside], first[filled] + sizes[filled]])
-    owner = np.concatenate([filled, text[inside]])
-    order = np.argsort(starts)
-    return owner[order], starts[order], np.sort(ends), buffer, first
+    starts = np.sort(np.concatenate([first[filled], cuts[inside]]))
+    ends = np.sort(np.concatenate([cuts[inside], first[filled] + sizes[filled]]))
+    pieces = -(-(ends - starts) // MAX_CHUNK)
+    if pieces.size and pieces.max() > 1:
+        step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = np.repeat(starts, pieces) + step * MAX_CHUNK
+        for _ in range(3):
+            starts -= (data[starts] & 0xC0) == 0x80
+        last = np.cumsum(pieces) - 1
+        ends, whole = np.append(starts[1:], 0), ends
+        ends[last] = whole
+    return np.searchsorted(first, starts, side="right") - 1, starts, ends, buffer, first
 
 
 def run_bounds(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes, np.ndarray]:
-    """Runs of at least ``min_bytes`` that together cover every text of that length, in the form of :func:`chunk_bounds`.
+    """Runs of whole chunks that have ``min_bytes`` at least, in the form of :func:`chunk_bounds`.
 
-    A run starts at each chunk, and reaches into the next ones where the chunk is short. Long chunks hold several runs, and
-    the last run of a text ends with it. Where a run lies depends on bytes in it or just before it. Runs never split a character.
+    Each chunk starts a run, which takes in as many chunks as it needs. One more run ends with the text,
+    so the runs of a text cover all of it. Texts under ``min_bytes`` have none.
     """
     owner, starts, ends, buffer, first = chunk_bounds(texts)
-    data = np.frombuffer(buffer, dtype=np.uint8)
-    inside = np.maximum(1, (ends - starts) // min_bytes)
-    step = np.arange(inside.sum()) - np.repeat(np.cumsum(inside) - inside, inside)
-    last = first + np.fromiter(map(len, texts), np.int64, len(texts))
-    at = np.concatenate([np.repeat(starts, inside) + step * min_bytes, ends[ends - starts > min_bytes] - min_bytes, last - min_bytes])
-    at = np.unique(at[at >= 0])
-    owner = np.searchsorted(first, at, side="right") - 1
-    fits = at + min_bytes <= last[owner]
-    owner, at = owner[fits], at[fits]
-    end = at + min_bytes
-    for _ in range(3):
-        at = at - ((data[at] & 0xC0) == 0x80)
-        end = end + ((data[end] & 0xC0) == 0x80)
-    return owner, at, end, buffer, first
+    upto = np.searchsorted(ends, starts + min_bytes)
+    begins = np.flatnonzero(upto < len(ends))
+    begins = begins[owner[upto[begins]] == owner[begins]]
+    upto = upto[begins]
+    # The last run of each text, and the last chunk of that text.
+    final = np.flatnonzero(np.diff(owner[begins], append=-1))
+    closing = np.searchsorted(owner, owner[begins[final]], side="right") - 1
+    more = closing > upto[final]
+    begins, upto = np.concatenate([begins, begins[final][more]]), np.concatenate([upto, closing[more]])
+    return owner[begins], starts[begins], ends[upto], buffer, first
 
 
 def runs(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(doc_id, start, size, digest)`` for every run of every text, in bytes; rows without an id or text have none."""
+    """``(doc_id, start, size, high, low)`` for every run of every text, in bytes, with both halves of its 128-bit digest.
+
+    Rows without an id or text have none.
+    """
 
     def run(batches):
-        digest = xxhash.xxh3_64_intdigest
+        digest = xxhash.xxh3_128_digest
         for batch in in_slices(batches):
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
             owner, starts, ends, buffer, first = run_bounds(texts, min_bytes)
             view = memoryview(buffer)
-            digests = np.fromiter((digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
+            digests = b"".join([digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
             ids = batch.column("doc_id").to_numpy()
-            yield pa.record_batch(
-                [pa.array(x) for x in (ids[owner], starts - first[owner], ends - starts, digests.view(np.int64))],
-                ["doc_id", "start", "size", "digest"],
-            )
+            places = [(starts - first[owner]).astype(np.int32), (ends - starts).astype(np.int32)]
+            columns = [ids[owner], *places, np.ascontiguousarray(high), np.ascontiguousarray(low)]
+            yield pa.record_batch([pa.array(x) for x in columns], ["doc_id", "start", "size", "high", "low"])
 
     named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     return named.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, start long, size long, digest long"
+        run, "doc_id long, start int, size int, high long, low long"
     )
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``(doc_id, start, end, first_doc_id)``: passages that a document with a smaller id has too, in UTF-8 bytes.
 
-    A run of ``min_bytes`` counts as repeated when all of it occurs in a smaller document, so common phrases in a new
-    order don't count. Runs that touch and that ``first_doc_id`` was the first to have, in the same place, form one span. Where
+    Variable chunks are compared by digest, in runs of whole chunks that together have ``min_bytes`` at least. A run counts as
+    repeated when all of it occurs in a smaller document, so common phrases in a new order don't count. Runs that touch and that ``first_doc_id`` was the first to have, in the same place, form one span. Where
     parts of a passage are older than the rest, its spans name several documents and may overlap. The first
     copy is never reported, nor are repeats inside one document. Rows with equal
     ids are taken for copies of one document. Other columns aren't read.
     """
     found = runs(docs, min_bytes)
     shared = (
-        found.groupBy("digest")
+        found.groupBy("high", "low")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")
-        .select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+        .select("high", "low", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
-    repeated = found.join(shared, "digest").where("doc_id > first_doc_id")
+    repeated = found.join(shared, ["high", "low"]).where("doc_id > first_doc_id")
     place = ["doc_id", "first_doc_id", "offset"]
     in_place = Window.partitionBy(*place).orderBy("start")
     return (
@@ -122,7 +130,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         .withColumn("span", F.sum("gap").over(in_place))
         .groupBy(*place, "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .select("doc_id", "start", "end", "first_doc_id")
+        .select("doc_id", F.col("start").cast("long"), F.col("end").cast("long"), "first_doc_id")
     )
 
 

@@ -8,7 +8,7 @@ def test_cuts_depend_on_nearby_bytes_only():
     _, starts, _, _, first = chunk_dedup.chunk_bounds([text, b"inserted " + text])
     a = set((starts[starts < first[1]] - first[0]).tolist())
     b = set((starts[starts > first[1]] - first[1] - 9).tolist())
-    assert len(a) > 300 and len(a ^ b) <= 6
+    assert len(a) > 400 and len(a ^ b) <= 6
 
 
 def test_repeated_passages_are_found_and_cut(make_docs):
@@ -43,14 +43,42 @@ def test_copies_of_texts_whose_parts_are_older_are_cut(make_docs):
     assert len(cut[201]) < len(texts[201]) - 300 and words(55, 50) in cut[201] and words(56, 50) in cut[201]
 
 
-def test_runs_cover_texts_and_keep_characters_whole():
-    texts = [words(1, 500).encode(), b"", b"short", "日本語😀é".encode() * 90, b"a" * 1000]
-    owner, starts, ends, buffer, first = chunk_dedup.run_bounds(texts, 96)
-    assert set(owner.tolist()) == {0, 3, 4} and (ends - starts >= 96).all()
-    for k in (0, 3, 4):
-        a, b = starts[owner == k] - first[k], ends[owner == k] - first[k]
-        assert a[0] == 0 and b[-1] == len(texts[k]) and (a[1:] <= b[:-1]).all()
-        assert all(texts[k][i:j].decode() for i, j in zip(a, b))
+def test_runs_are_whole_chunks_and_cover_texts():
+    texts = [words(1, 500).encode(), b"", b"short", "日本語😀é".encode() * 90, b"a" * 1000, b"b" * 160]
+    _, chunk_starts, chunk_ends, _, _ = chunk_dedup.chunk_bounds(texts)
+    owner, starts, ends, buffer, first = chunk_dedup.run_bounds(texts, 160)
+    assert set(owner.tolist()) == {0, 3, 4, 5} and (ends - starts >= 160).all()
+    assert set(starts.tolist()) <= set(chunk_starts.tolist()) and set(ends.tolist()) <= set(chunk_ends.tolist())
+    for k in (0, 3, 4, 5):
+        spans = sorted(zip((starts[owner == k] - first[k]).tolist(), (ends[owner == k] - first[k]).tolist()))
+        assert spans[0][0] == 0 and max(b for _, b in spans) == len(texts[k])
+        assert all(b <= d for (_, d), (b, _) in zip(spans, spans[1:]))
+        assert all(texts[k][i:j].decode() for i, j in spans)
+
+
+def longest_common_words(a: str, b: str) -> int:
+    """Length of the longest run of words that both texts have, by trying all pairs of places."""
+    a, b = a.split(), b.split()
+    best, row = 0, [0] * (len(b) + 1)
+    for x in a:
+        row = [0] + [row[j] + 1 if x == y else 0 for j, y in enumerate(b)]
+        best = max(best, *row)
+    return best
+
+
+def test_recall_by_length_against_all_pairs_of_places(make_docs):
+    lengths = {n: range(1000 * n, 1000 * n + 60) for n in (10, 20, 50, 60, 80)}
+    texts = {}
+    for n, ids in lengths.items():
+        for i in ids:
+            passage = words(10 * i, n)
+            texts[i] = f"{words(10 * i + 1, 60)} {passage} {words(10 * i + 2, 60)}"
+            texts[i + 500_000] = f"{words(10 * i + 3, 70)} {passage} {words(10 * i + 4, 50)}"
+    found = {(r["first_doc_id"], r["doc_id"]) for r in chunk_dedup.repeated_spans(make_docs(texts)).collect()}
+    assert all(b == a + 500_000 for a, b in found)
+    caught = {n: sum((i, i + 500_000) in found for i in ids) / len(ids) for n, ids in lengths.items()}
+    assert all(n <= longest_common_words(texts[ids[0]], texts[ids[0] + 500_000]) <= n + 1 for n, ids in lengths.items())
+    assert caught[10] == caught[20] == 0 and caught[50] >= 0.9 and caught[60] >= 0.95 and caught[80] >= 0.98
 
 
 def test_odd_rows(odd_docs):
