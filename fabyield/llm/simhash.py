@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fabyield.llm.components import connected_components
 from fabyield.llm.local_links import join_groups
-from fabyield.llm.tables import read_table
+from fabyield.llm.tables import read_table, unused
 from fabyield.session import checkpoint
 
 HASH_SEED = 42
@@ -49,16 +49,22 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
+def _version():
+    """A number that tells texts of one id apart, and rows without an id from those with id 0."""
+    return F.xxhash64(F.col("doc_id").isNull(), F.col("text").cast("string"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, bits)``: each text's SimHash as a signed 64-bit number; a null text counts as empty."""
+    """``(doc_id, version, bits)``: each text's SimHash as a signed 64-bit number; a null text counts as empty."""
 
     def run(batches):
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             bits = np.fromiter((simhash(t.as_py() or b"", shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("version"), pa.array(bits.view(np.int64))], ["doc_id", "version", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long"), _version().alias("version"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, version long, bits long")
 
 
 def block_masks(max_distance: int, blocks: int) -> list[int]:
@@ -118,31 +124,44 @@ def close_links(distinct: DataFrame, max_distance: int = 3, blocks: int | None =
     return met.groupBy(F.pmod("block", F.lit(calls)).alias("call")).applyInPandas(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and ``(bits, group)`` for every distinct fingerprint: the smallest one reachable over links."""
+    marked = checkpoint(fingerprints(docs, shingle_words), "simhash")
+    # Equal fingerprints are one node, however many documents have them, with an id or without.
+    distinct = marked.select("bits").distinct()
+    links = close_links(distinct.withColumn("doc", F.col("bits")), max_distance)
+    joined = connected_components(links).withColumnRenamed("node", "bits")
+    return marked, distinct.join(joined, "bits", "left").select("bits", F.coalesce("component", "bits").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``(doc_id, bits, component_id)`` for every row of ``docs``.
 
     Documents are linked when their fingerprints differ in ``max_distance`` bits
     at most; the component is the smallest ``doc_id`` reachable over links.
     Texts that are null, empty or without words share fingerprint 0. Repeated
-    rows each keep their row. A row without ``doc_id`` takes the component of
-    its fingerprint, which is null when no row with an id has that fingerprint.
-    Other columns of ``docs`` aren't read.
+    rows each keep their row. Rows without ``doc_id`` link others as any row does;
+    a component of such rows alone is null. Other columns of ``docs`` aren't read.
     """
-    marked = checkpoint(fingerprints(docs, shingle_words), "simhash")
-    # Equal fingerprints are one node, however many documents have them.
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("doc"))
-    links = close_links(distinct.where("doc IS NOT NULL"), max_distance)
-    joined = connected_components(links).withColumnRenamed("node", "doc")
-    component = distinct.join(joined, "doc", "left").select(
-        "bits", F.coalesce("component", "doc").alias("component_id")
-    )
-    return marked.join(component, "bits").select("doc_id", "bits", "component_id")
+    marked, groups = _grouped(docs, shingle_words, max_distance)
+    lowest = marked.groupBy("bits").agg(F.min("doc_id").alias("doc")).join(groups, "bits")
+    component = lowest.groupBy("group").agg(F.min("doc").alias("component_id"))
+    return marked.join(groups.join(component, "group"), "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id; rows without an id stay."""
-    dropped = near_duplicates(docs, shingle_words, max_distance).where("component_id != doc_id")
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each component: the one with the smallest id, or any id before none.
+
+    This holds for repeated rows, for different texts under one id and for rows without an id too.
+    """
+    marked, groups = _grouped(docs, shingle_words, max_distance)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "version")
+    first = marked.groupBy("bits").agg(F.min(place).alias("first")).join(groups, "bits").groupBy("group").agg(F.min("first").alias("first"))
+    row_id, version = unused(docs, "row_id"), unused(docs, "version")
+    kept = first.select(F.col("first.id").alias(row_id), F.col("first.version").alias(version))
+    # Copies of a row go before the join, so that one that is repeated very often fills no task.
+    rows = docs.withColumns({row_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), version: _version()})
+    return rows.dropDuplicates([row_id, version]).join(kept, [row_id, version], "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

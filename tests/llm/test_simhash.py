@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import xxhash
+from made_up import words
 
 from fabyield.llm import simhash
 from fabyield.llm.components import connected_components
@@ -74,5 +75,20 @@ def test_odd_rows(odd_docs):
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert ids.count(None) == 2 and 5 in ids and 6 not in ids and 2 not in ids
+    assert ids.count(None) == 1 and 5 in ids and 6 not in ids and 2 not in ids
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(make_docs):
+    copy, other = words(1, 300), words(2, 300)
+    rows = [(4, copy), (4, copy), (4, other), (9, copy), (None, copy), (None, other), (None, words(3, 90)), (None, words(3, 90)), (0, words(4, 90))]
+    kept = simhash.drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(False, 4, copy), (False, 4, other), (True, 0, words(3, 90)), (False, 0, words(4, 90))]
+    )
+
+
+def test_a_row_without_an_id_links_its_neighbours(spark, monkeypatch):
+    marked = spark.createDataFrame([(1, 1, 0b000000), (None, 2, 0b000111), (3, 3, 0b111111)], "doc_id long, version long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle_words: docs)
+    assert {r["component_id"] for r in simhash.near_duplicates(marked).collect()} == {1}
