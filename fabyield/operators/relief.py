@@ -2,81 +2,122 @@
 
 Relief scores a sensor by how much more a unit differs on it from the nearest
 unit of the other class (the miss) than from the nearest unit of its own class
-(the hit), in units of the sensor's range. Every labelled unit counts. Its
-neighbours are looked for in a block of units dealt out by a hash of their keys,
-so a block is a random sample of the data, each task compares a bounded
-number of units, and the work grows with the data and not with its square.
+(the hit), in units of the sensor's range. The number of units that it takes up
+is a parameter of the method. The neighbours of each are the true nearest among
+all labelled units: every task compares its rows with the units taken up and
+keeps the nearest, and a minimum over the tasks decides. So the work grows with
+the data and not with its square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Units in a block, on average: enough for rare fails to have neighbours of their own class.
-BLOCK_UNITS = 1024
+# Units whose neighbours are looked for. With fewer labelled units, all of them.
+UNITS = 1000
+# Rows compared at once, so that they stay in a processor's cache.
+ROWS_AT_ONCE = 128
+
+_FAR = np.iinfo(np.int64).max
+
 
+def _sample(rows: DataFrame, units: int) -> pd.DataFrame:
+    """``units`` rows with the smallest hashes of their keys, in an order that doesn't depend on how rows are split."""
+    place = F.struct(F.xxhash64("export_id", "unit_pos").alias("h"), "export_id", "unit_pos")
+    last = rows.select(place.alias("place")).orderBy("place").limit(units).agg(F.max("place.h")).first()[0]
+    if last is None:
+        return rows.limit(0).toPandas()
+    picked = rows.where(F.xxhash64("export_id", "unit_pos") <= last).toPandas()
+    return picked.sort_values(["export_id", "unit_pos"], ignore_index=True)
 
-def block_weights(readings: np.ndarray, labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, int]:
-    """Summed miss minus hit differences per sensor, and the number of units that have both neighbours."""
-    scaled = readings / scale
-    total, units = np.zeros(readings.shape[1]), 0
-    for i, unit in enumerate(scaled):
-        apart = np.abs(scaled - unit)
-        distance = apart.sum(axis=1)
-        distance[i] = np.inf
-        same = labels == labels[i]
-        hit, miss = np.where(same, distance, np.inf), np.where(same, np.inf, distance)
-        if np.isfinite(hit.min()) and np.isfinite(miss.min()):
-            total += apart[miss.argmin()] - apart[hit.argmin()]
-            units += 1
-    return total, units
 
+def nearest_units(rows: DataFrame, units: pd.DataFrame, scales: np.ndarray) -> DataFrame:
+    """``(fold, unit, hit, miss)``: the nearest row of each unit's own class and of the other, outside each fold.
+
+    Both are structs of distance, export_id and unit_pos; equally near rows go by the smaller key. A unit is a row number of
+    ``units``. Units without a hit or a miss, and those of the fold itself, are left out.
+    """
+    asked, labels, own_fold = np.vstack(units["sensors"].to_numpy()), units["label"].to_numpy(), units["fold"].to_numpy()
+    keys = units[["export_id", "unit_pos"]].to_numpy(dtype=np.int64)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shape = len(scales), 2, len(asked)
+        best, export, pos = np.full(shape, np.inf), np.full(shape, _FAR), np.full(shape, _FAR)
+        for batch in batches:
+            batch = batch.sort_values(["export_id", "unit_pos"])
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at : at + ROWS_AT_ONCE]
+                there = part[["export_id", "unit_pos"]].to_numpy(dtype=np.int64)
+                itself = (keys[:, None, :] == there[None, :, :]).all(axis=2)
+                same = labels[:, None] == part["label"].to_numpy()[None, :]
+                readings, fold = np.vstack(part["sensors"].to_numpy()), part["fold"].to_numpy()
+                for f, scale in enumerate(scales):
+                    scaled, gap = readings / scale, np.empty_like(readings)
+                    distance = np.empty((len(asked), len(part)))
+                    for i, unit in enumerate(asked / scale):
+                        np.subtract(scaled, unit, out=gap)
+                        distance[i] = np.abs(gap, out=gap).sum(axis=1)
+                    distance[itself | (fold == f)[None, :]] = np.inf
+                    for kind, wanted in enumerate((same, ~same)):
+                        near = np.where(wanted, distance, np.inf)
+                        pick = near.argmin(axis=1)
+                        found = near[np.arange(len(asked)), pick], there[pick, 0], there[pick, 1]
+                        held = best[f, kind], export[f, kind], pos[f, kind]
+                        tie = (found[1] < held[1]) | ((found[1] == held[1]) & (found[2] < held[2]))
+                        closer = np.isfinite(found[0]) & ((found[0] < held[0]) | ((found[0] == held[0]) & tie))
+                        for old, new in zip(held, found):
+                            old[closer] = new[closer]
+        fold, kind, unit = np.nonzero(np.isfinite(best) & (own_fold[None, None, :] != np.arange(len(scales))[:, None, None]))
+        at = fold, kind, unit
+        yield pd.DataFrame({"fold": fold, "kind": kind, "unit": unit, "distance": best[at], "export_id": export[at], "unit_pos": pos[at]})
 
-def fold_weights(rows: DataFrame, scales: np.ndarray, block_units: int = BLOCK_UNITS) -> np.ndarray:
+    found = rows.select("export_id", "unit_pos", "sensors", "label", "fold").mapInPandas(
+        search, "fold long, kind long, unit long, distance double, export_id long, unit_pos long"
+    )
+    place = F.struct("distance", "export_id", "unit_pos")
+    nearest = found.groupBy("fold", "unit").agg(
+        F.min(F.when(F.col("kind") == 0, place)).alias("hit"), F.min(F.when(F.col("kind") == 1, place)).alias("miss")
+    )
+    return nearest.where("hit IS NOT NULL AND miss IS NOT NULL")
+
+
+def fold_weights(rows: DataFrame, scales: np.ndarray, units: int = UNITS) -> np.ndarray:
     """Relief weights of the rows outside each fold, shape (folds, K).
 
     ``rows`` has export_id, unit_pos, sensors, label and fold; ``scales`` holds the sensors' ranges outside each fold.
+    Sensors with range 0 get weight 0.
     """
-    folds, k = scales.shape
     scales = np.where(scales > 0, scales, np.inf)
-    blocks = max(1, -(-rows.count() // block_units))
-
-    def weigh(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["export_id", "unit_pos"])
-        readings, labels, fold = np.vstack(block["sensors"].to_numpy()), block["label"].to_numpy(), block["fold"].to_numpy()
-        found = [block_weights(readings[fold != f], labels[fold != f], scales[f]) for f in range(folds)]
-        return pd.DataFrame({"fold": range(folds), "weights": [w for w, _ in found], "units": [n for _, n in found]})
-
-    dealt = F.pmod(F.xxhash64("export_id", "unit_pos"), F.lit(blocks)).alias("block")
-    total, units = np.zeros((folds, k)), np.zeros(folds)
-    found = rows.select("export_id", "unit_pos", "sensors", "label", "fold").groupBy(dealt)
-    # One row for each fold and block of about a thousand units, summed up by position before they are collected.
-    sums = found.applyInPandas(weigh, "fold long, weights array<double>, units long")
+    total, counted = np.zeros(scales.shape), np.zeros(len(scales))
+    asked = _sample(rows.select("export_id", "unit_pos", "sensors", "label", "fold"), units)
+    if asked.empty:
+        return total
+    readings = np.vstack(asked["sensors"].to_numpy())
+
+    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, misses = np.zeros(scales.shape), np.zeros(len(scales), np.int64)
+        for batch in batches:
+            for fold, unit, sign, sensors in zip(batch["fold"], batch["unit"], batch["sign"], batch["sensors"]):
+                sums[fold] += sign * np.abs(readings[unit] - sensors) / scales[fold]
+                misses[fold] += sign > 0
+        yield pd.DataFrame({"fold": range(len(sums)), "weights": list(sums), "units": misses})
+
+    # Two rows for each fold and unit taken up: small enough to send to every task, whatever the data's size.
+    signed = F.explode(F.array(F.struct(F.col("hit.export_id"), F.col("hit.unit_pos"), F.lit(-1).alias("sign")), F.struct(F.col("miss.export_id"), F.col("miss.unit_pos"), F.lit(1).alias("sign"))))
+    near = nearest_units(rows, asked, scales).select("fold", "unit", signed.alias("n")).select("fold", "unit", "n.sign", "n.export_id", "n.unit_pos")
+    met = rows.select("export_id", "unit_pos", "sensors").join(F.broadcast(near), ["export_id", "unit_pos"])
+    sums = met.select("fold", "unit", "sign", "sensors").mapInPandas(differ, "fold long, weights array<double>, units long")
     sums = sums.select("fold", "units", F.posexplode("weights").alias("pos", "weight")).groupBy("fold", "pos")
     for r in sums.agg(F.sum("weight").alias("weight"), F.sum("units").alias("units")).collect():
-        total[r["fold"], r["pos"]], units[r["fold"]] = r["weight"], r["units"]
-    return total / np.maximum(units, 1)[:, None]
+        total[r["fold"], r["pos"]], counted[r["fold"]] = r["weight"], r["units"]
+    return total / np.maximum(counted, 1)[:, None]
 
 
-def relief_weights(rows: DataFrame, ranges: list[float], block_units: int = BLOCK_UNITS) -> np.ndarray:
+def relief_weights(rows: DataFrame, ranges: list[float], units: int = UNITS) -> np.ndarray:
     """Relief weight per sensor of ``rows`` (export_id, unit_pos, sensors, label in -1/1)."""
-    scale = np.array([r if r and r > 0 else np.inf for r in ranges], dtype=np.float64)
-    blocks = -(-rows.count() // block_units)
-    if not blocks:
-        return np.zeros(len(ranges))
-
-    def weigh(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["export_id", "unit_pos"])
-        total, units = block_weights(np.vstack(block["sensors"].to_numpy()), block["label"].to_numpy(), scale)
-        return pd.DataFrame({"pos": np.arange(len(total)), "weight": total, "units": units})
-
-    dealt = F.pmod(F.xxhash64("export_id", "unit_pos"), F.lit(blocks)).alias("block")
-    found = rows.select("export_id", "unit_pos", "sensors", "label").groupBy(dealt)
-    sums = found.applyInPandas(weigh, "pos long, weight double, units long").groupBy("pos")
-    weights = np.zeros(len(ranges))
-    for r in sums.agg(F.sum("weight").alias("weight"), F.sum("units").alias("units")).collect():
-        weights[r["pos"]] = r["weight"] / max(1, r["units"])
-    return weights
+    return fold_weights(rows.withColumn("fold", F.lit(-1)), np.array([[r or 0.0 for r in ranges]], dtype=np.float64), units)[0]

@@ -49,8 +49,13 @@ def test_fold_weights_equal_weighing_the_training_rows(folded):
     found = relief.fold_weights(frame, scales)
     for f in range(4):
         x, y = (np.array([r[i] for r in rows if r[4] != f]) for i in (2, 3))
-        total, units = relief.block_weights(x, y, np.where(scales[f] > 0, scales[f], np.inf))
-        assert np.allclose(found[f], total / units)
+        scaled = x / np.where(scales[f] > 0, scales[f], np.inf)
+        gaps = np.abs(scaled[:, None, :] - scaled[None, :, :])
+        distance = gaps.sum(axis=2) + np.diag(np.full(len(x), np.inf))
+        same = y[:, None] == y[None, :]
+        hit, miss = np.where(same, distance, np.inf).argmin(1), np.where(same, np.inf, distance).argmin(1)
+        every = np.arange(len(x))
+        assert np.allclose(found[f], (gaps[every, miss] - gaps[every, hit]).mean(axis=0))
 
 
 def test_laws_of_the_benchmark(spark, data_root):

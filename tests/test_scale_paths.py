@@ -151,3 +151,20 @@ def test_relief_matches_brute_force(spark):
             want += -diff if hit else diff
     assert np.allclose(got, want / n)
     assert int(np.argmax(got)) == 1
+
+
+def test_relief_takes_up_some_units_but_looks_through_all(spark):
+    from fabyield.operators import relief
+
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(900, 3)).round(1), np.where(rng.random(900) < 0.1, 1, -1)
+    schema = "export_id long, unit_pos long, sensors array<double>, label bigint, fold int"
+    rows = spark.createDataFrame([(i % 7, i, x[i].tolist(), int(y[i]), -1) for i in range(900)], schema).repartition(5)
+    asked = relief._sample(rows, 40)
+    assert len(asked) == 40
+    found = {r["unit"]: r for r in relief.nearest_units(rows, asked, np.ones((1, 3))).collect()}
+    assert len(found) == 40
+    for u, i in enumerate(asked["unit_pos"]):
+        for kind, wanted in (("hit", y == y[i]), ("miss", y != y[i])):
+            near = min((np.abs(x[j] - x[i]).sum(), j % 7, j) for j in np.flatnonzero(wanted) if j != i)
+            assert tuple(found[u][kind])[1:] == near[1:] and abs(found[u][kind]["distance"] - near[0]) < 1e-9
