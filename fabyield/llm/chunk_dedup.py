@@ -19,7 +19,7 @@ CUT_BELOW = (1 << 16) // 24
 # Text without cuts, such as one character over and over, is cut after this many bytes.
 MAX_CHUNK = 256
 # A repeat is a run of whole chunks that together have this many bytes at least, about 26 words. A passage begins and
-# ends inside a chunk, so it must be longer to hold such a run for sure: 97 in 100 passages of 50 words do.
+# ends inside a chunk, so it must be longer to hold such a run for sure. At six bytes a word, an expected 97 in 100 passages of 50 words do.
 MIN_BYTES = 160
 
 # One random number for each byte; zero for the padding between texts.
@@ -81,7 +81,9 @@ def run_bounds(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarr
 
 
 def runs(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(doc_id, start, size, high, low)`` for every run of every text, in bytes, with both halves of its 128-bit digest.
+    """``(doc_id, start, size, high, low)`` for every run of every text, in bytes, with a 96-bit digest in two parts.
+
+    At that width, one false match is expected in 10,000 corpora of 100 TB.
 
     Rows without an id or text have none.
     """
@@ -93,7 +95,7 @@ def runs(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             owner, starts, ends, buffer, first = run_bounds(texts, min_bytes)
             view = memoryview(buffer)
             digests = b"".join([digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
-            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            high, low = np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
             ids = batch.column("doc_id").to_numpy()
             places = [(starts - first[owner]).astype(np.int32), (ends - starts).astype(np.int32)]
             columns = [ids[owner], *places, np.ascontiguousarray(high), np.ascontiguousarray(low)]
@@ -101,7 +103,7 @@ def runs(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     return named.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, start int, size int, high long, low long"
+        run, "doc_id long, start int, size int, high long, low int"
     )
 
 
@@ -159,5 +161,5 @@ def drop_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Where documents repeat a passage of about 50 words or more, and the document that has it first."""
+    """Where documents repeat text of 160 bytes or more, and the document that has it first. This finds nearly all passages from 50 words on."""
     return repeated_spans(read_table(spark, folder, "documents"))
