@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.functions.text import month_label
-from fabyield.operators import classify, gram, relief, selection, sensor_stats
+from fabyield.operators import classify, gram, kernel_ridge, relief, selection, sensor_stats
 from fabyield.operators.clean import SENSOR_PREFIX
 from fabyield.operators.outcomes import is_fail
 from fabyield.operators.quantiles import approx_quantiles
@@ -286,6 +286,32 @@ def fail_classifier_cv(
     )
 
 
+def kernel_ridge_scores(
+    spark: SparkSession, root: str, n_folds: int = classify.N_FOLDS, n_features: int = TOP_FEATURES,
+    landmarks: int = kernel_ridge.LANDMARKS,
+) -> DataFrame:
+    """export_id, unit_pos, fold, score: fail scores with curved limits, above 0 meaning fail.
+
+    Each unit is scored by a kernel ridge model of the other nine folds. The
+    balanced error rate of each fold is stored beside that of the linear
+    classifier, to see whether curved limits are worth their cost.
+    """
+    s = silver_of(spark, root)
+    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded")
+    counts = {(r["fold"], r["label"]): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
+    centers = _centers(rows, s.n_sensors)
+    stats = classify.class_sums(rows, centers, "fold")
+    fits = {f: kernel_ridge.fit_scale(stats, centers, counts, f, n_features) for f in range(n_folds)}
+    scales = {f: scale for f, scale in fits.items() if scale is not None}
+    models = kernel_ridge.fit(rows, scales, kernel_ridge.choose_landmarks(rows, KEYS, counts, landmarks)) if scales else {}
+    scored = checkpoint(kernel_ridge.score(rows, KEYS, scales, models), "kernel-scores")
+    right = lambda y: F.avg(F.when(F.col("label") == y, ((F.col("score") > 0) == F.lit(y == 1)).cast("double")))
+    errors = scored.groupBy("fold").agg((1 - (right(1) + right(-1)) / 2).alias("ber"))
+    linear = fail_classifier_cv(spark, root, n_folds, n_features).select("fold", F.col("ber").alias("linear_ber"))
+    write_table(linear.join(errors, "fold", "left"), warehouse_root(spark), "models", "kernel_ridge_errors", new_run_id())
+    return scored.select(*KEYS, "fold", "score")
+
+
 def _fold_choices(rows: DataFrame, stats: classify.ClassSums, centers: list[float], n_folds: int, n_features: int) -> dict[str, dict[int, list[int]]]:
     """By method and fold, the positions of the sensors that the method finds best on the other folds."""
     products = gram.fold_products(rows, centers)
