@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
+SHARED_BUCKETS = 256
 
 
 def order_statistics(
@@ -85,6 +86,56 @@ def exact_medians(values: DataFrame, key: str, value: str, buckets: int = BUCKET
     return medians
 
 
+def shared_medians(values: DataFrame, buckets: int = SHARED_BUCKETS) -> dict[tuple[int, int], float]:
+    """Exact medians by (group, key) where most values belong to many groups.
+
+    ``values`` holds ``groups`` (an array of integers, each value's groups), an
+    integer ``key`` and a ``value``. Values are counted once for each set of groups,
+    never copied to every group; only the counts are. All groups of a key narrow
+    down the same brackets, so those with similar medians share the work.
+    """
+    spark = values.sparkSession
+    vals = values.where(F.col("value").isNotNull())
+    sizes = vals.groupBy("groups", "key").agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    sizes = sizes.select(F.explode("groups").alias("g"), "key", "n", "lo", "hi").groupBy("g", "key").agg(
+        F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    every = Window.partitionBy("key")
+    sizes = sizes.select("g", "key", "n", F.min("lo").over(every).alias("lo"), F.max("hi").over(every).alias("hi")).collect()
+    # Each open target: group, key, rank, bracket, and its rank among the group's values in the bracket.
+    targets = [(s["g"], s["key"], r, s["lo"], s["hi"], r) for s in sizes for r in sorted(set(_median_ranks(s["n"])))]
+    middle: dict[tuple[int, int], list[float]] = {}
+    while targets:
+        for g, key, _, lo, hi, _ in targets:
+            if lo == hi:
+                middle.setdefault((g, key), []).append(lo)
+        targets = [t for t in targets if t[3] != t[4]]
+        if not targets:
+            break
+        numbers = {bracket: i for i, bracket in enumerate(dict.fromkeys((t[1], t[3], t[4]) for t in targets))}
+        brackets = spark.createDataFrame([(i, *b) for b, i in numbers.items()], "i bigint, key bigint, lo double, hi double")
+        wanted = spark.createDataFrame([(g, numbers[k, lo, hi], k, r, off) for g, k, r, lo, hi, off in targets],
+                                       "g int, i bigint, key bigint, r bigint, offset bigint")
+        # Bounded broadcast: at most two brackets for each group and key.
+        inside = vals.join(F.broadcast(brackets), "key").where(F.col("value").between(F.col("lo"), F.col("hi")))
+        share = (F.col("value") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        bucket = F.when(F.col("value") == F.col("hi"), F.lit(buckets)).otherwise(F.floor(share * F.lit(buckets)))
+        counted = inside.groupBy("groups", "i", bucket.cast("int").alias("b")).agg(
+            F.count("*").alias("c"), F.min("value").alias("lo"), F.max("value").alias("hi")
+        )
+        by_group = counted.select(F.explode("groups").alias("g"), "i", "b", "c", "lo", "hi").groupBy("g", "i", "b").agg(
+            F.sum("c").alias("c"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+        )
+        same = Window.partitionBy("i", "b")
+        common = by_group.select("g", "i", "b", "c", F.min("lo").over(same).alias("lo"), F.max("hi").over(same).alias("hi"))
+        upto = F.sum("c").over(Window.partitionBy("g", "i", "r").orderBy("b"))
+        picked = common.join(wanted, ["g", "i"]).withColumn("before", upto - F.col("c")).where(
+            (F.col("before") <= F.col("offset")) & (F.col("offset") < F.col("before") + F.col("c"))
+        )
+        targets = [(p["g"], p["key"], p["r"], p["lo"], p["hi"], p["offset"] - p["before"]) for p in picked.collect()]
+    return {found: (min(pair) + max(pair)) / 2.0 for found, pair in middle.items()}
+
+
 def approx_quantiles(
     values: DataFrame, key: str, value: str, probs: list[float], accuracy: int = 10000
 ) -> DataFrame:

@@ -35,6 +35,17 @@ from fabyield.session import checkpoint, discard
 from fabyield.sources.storage import write_table
 
 
+def matrix_units(landing: Landing, files: DataFrame) -> DataFrame:
+    """The parsed matrix units of ``files``, rows of the registry, written to the work folder."""
+    units = mx.tokenized(current_unit_lines(landing, MATRIX, files))
+    return checkpoint(units.withColumn("values", F.transform("toks", text.reading)).drop("line", "toks"), "matrix-units")
+
+
+def label_units(landing: Landing, files: DataFrame) -> DataFrame:
+    """The parsed label units of ``files``, rows of the registry, written to the work folder."""
+    return checkpoint(label_src.label_fields(current_unit_lines(landing, LABELS, files)), "label-units")
+
+
 class Bronze:
     """The parsed units of one landing state.
 
@@ -55,13 +66,12 @@ class Bronze:
     @cached_property
     def matrix_units(self) -> DataFrame:
         """Every current matrix unit: export_id, file_id, line_no, unit_pos, n_tokens, bad, and values at the line's own width."""
-        units = mx.tokenized(current_unit_lines(self.landing, MATRIX, self.current))
-        return checkpoint(units.withColumn("values", F.transform("toks", text.reading)).drop("line", "toks"), "matrix-units")
+        return matrix_units(self.landing, self.current)
 
     @cached_property
     def label_units(self) -> DataFrame:
         """Every current label unit: export_id, file_id, line_no, line, unit_pos, label, time_text, bad."""
-        return checkpoint(label_src.label_fields(current_unit_lines(self.landing, LABELS, self.current)), "label-units")
+        return label_units(self.landing, self.current)
 
     @cached_property
     def widths(self) -> DataFrame:

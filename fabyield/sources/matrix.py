@@ -7,7 +7,7 @@ unit line; every accepted export has the width of the smallest export id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabyield.functions import text
@@ -55,10 +55,9 @@ def reference_width(widths: DataFrame) -> int | None:
     return int(row[0]["width"]) if row else None
 
 
-def matrix_reasons(widths: DataFrame, n_ref: int | None) -> DataFrame:
-    """Per export with a matrix file: export_id, width, reasons (array of rejection reasons)."""
-    ref = F.lit(n_ref).cast("bigint")
-    reasons = F.array_compact(
+def rejection_reasons(ref: Column) -> Column:
+    """Why an export with these widths is rejected, where ``ref`` is the width that its matrix must have."""
+    return F.array_compact(
         F.array(
             F.when(F.col("max_tokens") > F.col("width"), F.lit(TOO_MANY_TOKENS)),
             F.when(F.col("bad_lines") > 0, F.lit(BAD_READING)),
@@ -68,6 +67,11 @@ def matrix_reasons(widths: DataFrame, n_ref: int | None) -> DataFrame:
             ),
         )
     )
+
+
+def matrix_reasons(widths: DataFrame, n_ref: int | None) -> DataFrame:
+    """Per export with a matrix file: export_id, width, reasons (array of rejection reasons)."""
+    reasons = rejection_reasons(F.lit(n_ref).cast("bigint"))
     return widths.select("export_id", "width", reasons.alias("reasons"))
 
 
