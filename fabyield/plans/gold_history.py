@@ -57,6 +57,7 @@ def standing_exports(files: DataFrame, widths: DataFrame, closes: list[dt.dateti
     later = Window.partitionBy("export_id", "kind").orderBy("received_at", "file_id")
     known = files.withColumn("replaced_at", F.lead("received_at").over(later))
     moments = F.array(*(F.struct(F.lit(i).alias("close"), F.lit(at.isoformat()).cast("timestamp_ntz").alias("at")) for i, at in enumerate(closes)))
+    moments = moments.cast("array<struct<close: int, at: timestamp_ntz>>")  # also without a close
     current = lambda c: (c["at"] >= F.col("received_at")) & F.coalesce(c["at"] < F.col("replaced_at"), F.lit(True))
     held = known.select("export_id", "kind", "file_id", F.explode(F.filter(moments, current)).alias("c"))
     file_of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("file_id")))

@@ -70,6 +70,11 @@ def test_redeliveries_late_and_faulty_files(spark, scratch):
     assert summaries["2020-01"]["total_units"] == 9 and len(summaries) == 6
 
 
+def test_empty_landing_has_no_history(spark, scratch):
+    history = gold_history.build_history(Landing.read(spark, write_landing(scratch, [], {}, {})))
+    assert history.sensor_correlation.collect() == history.yield_by_month.collect() == history.summary.collect() == []
+
+
 def test_landed_data(spark, data_root):
     _check(Landing.read(spark, f"{data_root}/sf0.001"), ["2021-06", "2022-12"])
 
