@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from fabyield.functions import text
 from fabyield.functions.text import month_label
 from fabyield.operators.outcomes import is_fail, is_pass, pct
+from fabyield.session import checkpoint, discard
 from fabyield.sources import labels as label_src
 from fabyield.sources import matrix as mx
 from fabyield.sources.landing import LABELS, MATRIX, current_files, unit_positions
@@ -45,10 +46,14 @@ class BatchLog:
         self.path = f"{root.rstrip('/')}/{name}"
         self.schema = schema
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/batch={batch_id:09d}-{uuid.uuid4().hex[:8]}")
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``df`` and return it as it was stored."""
+        path = f"{self.path}/batch={batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.schema(self.schema).parquet(path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, replays: bool = True) -> DataFrame:
+        """All rows, or without ``replays`` those of one copy of each batch: enough where a single stream writes the log."""
         jvm = spark.sparkContext._jvm
         base = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,6 +65,8 @@ class BatchLog:
                     paths.append(child.toString())
         if not paths:
             return spark.createDataFrame([], self.schema)
+        if not replays:
+            paths = {path.rsplit("/batch=")[-1].split("-")[0]: path for path in sorted(paths)}.values()
         return spark.read.schema(self.schema).parquet(*sorted(paths))
 
 
@@ -205,11 +212,9 @@ FILE_SHAPES = "file_id bigint, width bigint, max_tokens bigint, bad_lines bigint
 
 
 def _parsed_matrix_batch(batch: DataFrame) -> DataFrame:
-    """Matrix units of one micro-batch with readings at each file's own width."""
+    """Matrix units of one micro-batch with readings at each line's own width."""
     units = mx.tokenized(unit_positions(batch))
-    widths = mx.export_widths(units, key="file_id").select("file_id", F.col("width").cast("int").alias("_w"))
-    readings = text.padded(F.transform("toks", text.reading), F.col("_w"))
-    return units.join(widths, "file_id").withColumn("readings", readings)
+    return units.select("file_id", "unit_pos", "n_tokens", "bad", F.transform("toks", text.reading).alias("readings"))
 
 
 def _shapes(parsed: DataFrame) -> DataFrame:
@@ -221,14 +226,12 @@ def _shapes(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_matrix(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None):
-    """Stream matrix files into a unit log (readings at each file's width) and a file-shape log."""
+    """Stream matrix files into a unit log (readings at each line's own width) and a file-shape log."""
     units_log = BatchLog(out_dir, "matrix_units", MATRIX_UNITS)
     shapes_log = BatchLog(out_dir, "matrix_shapes", FILE_SHAPES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed_matrix_batch(batch)
-        units_log.append(parsed.select(*[c.split()[0] for c in MATRIX_UNITS.split(", ")]), batch_id)
-        shapes_log.append(_shapes(parsed), batch_id)
+        shapes_log.append(_shapes(units_log.append(_parsed_matrix_batch(batch), batch_id)), batch_id)
 
     run_until_caught_up(line_stream(spark, source_dir), handle, f"{out_dir}/_checkpoint_matrix", max_batches)
     return units_log, shapes_log
@@ -240,13 +243,16 @@ def column_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batche
     shapes_log = BatchLog(out_dir, "matrix_shapes", FILE_SHAPES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed_matrix_batch(batch)
-        long = parsed.select("file_id", F.posexplode("readings").alias("pos", "value"))
+        parsed = checkpoint(_parsed_matrix_batch(batch), "matrix-batch")
+        shapes = shapes_log.append(_shapes(parsed), batch_id)
+        # One row for each landed file of the batch.
+        sized = parsed.join(F.broadcast(shapes.select("file_id", F.col("width").cast("int").alias("_w"))), "file_id")
+        long = sized.select("file_id", F.posexplode(text.padded(F.col("readings"), F.col("_w"))).alias("pos", "value"))
         agg = long.groupBy("file_id", F.col("pos").cast("bigint").alias("pos")).agg(
             F.count("*").alias("units"), F.count_if(F.col("value").isNull()).alias("n_missing")
         )
         counts_log.append(agg, batch_id)
-        shapes_log.append(_shapes(parsed), batch_id)
+        discard(parsed)
 
     run_until_caught_up(line_stream(spark, source_dir), handle, f"{out_dir}/_checkpoint_columns", max_batches)
     return counts_log, shapes_log
@@ -286,8 +292,10 @@ def quarantine_exports(spark: SparkSession, shapes_log: BatchLog, registry: Data
 def current_matrix_units(spark: SparkSession, units_log: BatchLog, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
     """export_id, unit_pos, readings of accepted exports' current matrix files."""
     files = accepted_matrix_files(spark, shapes_log, registry)
-    units = units_log.read(spark).dropDuplicates(["file_id", "unit_pos"])
-    return units.join(files, "file_id").select("export_id", "unit_pos", "readings")
+    units = units_log.read(spark, replays=False)
+    readings = text.padded(F.col("readings"), F.col("width").cast("int"))
+    # One row for each export.
+    return units.join(F.broadcast(files), "file_id").select("export_id", "unit_pos", readings.alias("readings"))
 
 
 def missing_counts_view(spark: SparkSession, counts_log: BatchLog, shapes_log: BatchLog, registry: DataFrame) -> DataFrame:
