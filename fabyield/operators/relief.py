@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 UNITS = 1000
 # Rows compared at once, so that they stay in a processor's cache.
 ROWS_AT_ONCE = 128
+# Pairs of a unit and a row whose readings are in memory at once.
+PAIRS_AT_ONCE = 2048
 
 _FAR = np.iinfo(np.int64).max
 
@@ -44,6 +46,8 @@ def nearest_units(rows: DataFrame, units: pd.DataFrame, scales: np.ndarray) -> D
     """
     asked, labels, own_fold = np.vstack(units["sensors"].to_numpy()), units["label"].to_numpy(), units["fold"].to_numpy()
     keys = units[["export_id", "unit_pos"]].to_numpy(dtype=np.int64)
+    # By the widest scales no row is farther than by those of any fold. That one distance rules out nearly all rows for every fold.
+    widest = scales.max(axis=0)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shape = len(scales), 2, len(asked)
@@ -56,22 +60,34 @@ def nearest_units(rows: DataFrame, units: pd.DataFrame, scales: np.ndarray) -> D
                 itself = (keys[:, None, :] == there[None, :, :]).all(axis=2)
                 same = labels[:, None] == part["label"].to_numpy()[None, :]
                 readings, fold = np.vstack(part["sensors"].to_numpy()), part["fold"].to_numpy()
+                scaled, gap = readings / widest, np.empty_like(readings)
+                least = np.empty((len(asked), len(part)))
+                for i, unit in enumerate(asked / widest):
+                    np.subtract(scaled, unit, out=gap)
+                    least[i] = np.abs(gap, out=gap).sum(axis=1)
+                least *= 1 - 1e-9  # rounding must not rule out a row
+                least[itself] = np.inf
                 for f, scale in enumerate(scales):
-                    scaled, gap = readings / scale, np.empty_like(readings)
-                    distance = np.empty((len(asked), len(part)))
-                    for i, unit in enumerate(asked / scale):
-                        np.subtract(scaled, unit, out=gap)
-                        distance[i] = np.abs(gap, out=gap).sum(axis=1)
-                    distance[itself | (fold == f)[None, :]] = np.inf
-                    for kind, wanted in enumerate((same, ~same)):
+                    held = np.where(same, best[f, 0][:, None], best[f, 1][:, None])
+                    open_pairs = (least <= held) & np.isfinite(least) & (fold != f)[None, :]
+                    some = np.flatnonzero(open_pairs.any(axis=1))
+                    if not len(some):
+                        continue
+                    distance = np.full((len(some), len(part)), np.inf)
+                    unit_at, row_at = np.nonzero(open_pairs[some])
+                    scaled, scaled_units = readings / scale, asked[some] / scale
+                    for start in range(0, len(unit_at), PAIRS_AT_ONCE):
+                        u, r = unit_at[start : start + PAIRS_AT_ONCE], row_at[start : start + PAIRS_AT_ONCE]
+                        distance[u, r] = np.abs(scaled[r] - scaled_units[u]).sum(axis=1)
+                    for kind, wanted in enumerate((same[some], ~same[some])):
                         near = np.where(wanted, distance, np.inf)
                         pick = near.argmin(axis=1)
-                        found = near[np.arange(len(asked)), pick], there[pick, 0], there[pick, 1]
-                        held = best[f, kind], export[f, kind], pos[f, kind]
+                        found = near[np.arange(len(some)), pick], there[pick, 0], there[pick, 1]
+                        held = best[f, kind, some], export[f, kind, some], pos[f, kind, some]
                         tie = (found[1] < held[1]) | ((found[1] == held[1]) & (found[2] < held[2]))
                         closer = np.isfinite(found[0]) & ((found[0] < held[0]) | ((found[0] == held[0]) & tie))
-                        for old, new in zip(held, found):
-                            old[closer] = new[closer]
+                        for old, new in zip((best, export, pos), found):
+                            old[f, kind, some[closer]] = new[closer]
         fold, kind, unit = np.nonzero(np.isfinite(best) & (own_fold[None, None, :] != np.arange(len(scales))[:, None, None]))
         at = fold, kind, unit
         yield pd.DataFrame({"fold": fold, "kind": kind, "unit": unit, "distance": best[at], "export_id": export[at], "unit_pos": pos[at]})
