@@ -168,3 +168,11 @@ def test_relief_takes_up_some_units_but_looks_through_all(spark):
         for kind, wanted in (("hit", y == y[i]), ("miss", y != y[i])):
             near = min((np.abs(x[j] - x[i]).sum(), j % 7, j) for j in np.flatnonzero(wanted) if j != i)
             assert tuple(found[u][kind])[1:] == near[1:] and abs(found[u][kind]["distance"] - near[0]) < 1e-9
+
+
+def test_numbering_units_leaves_their_lines_in_place(spark):
+    lines = spark.createDataFrame([(1, 0, "1 2"), (1, 1, ""), (1, 2, "3 4")], "file_id long, line_no long, line string")
+    numbered = unit_positions(lines)
+    # A window would gather and sort the lines themselves, which are long.
+    assert "Window" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["line"], r["unit_pos"]) for r in numbered.collect()} == {("1 2", 0), ("3 4", 1)}
