@@ -121,14 +121,11 @@ LABEL_UNITS = "file_id bigint, unit_pos bigint, label bigint, timestamp timestam
 LABEL_QUARANTINE = "file_id bigint, line_no bigint, line string"
 
 
-def parse_label_batch(batch: DataFrame):
-    """(good units, unparsable lines) of one micro-batch of label lines."""
+def parse_label_batch(batch: DataFrame) -> DataFrame:
+    """The label units of one micro-batch, parsed once and stored until they are discarded."""
     units = label_src.label_fields(unit_positions(batch))
-    good = units.where(~F.col("bad")).select(
-        "file_id", "unit_pos", "label", text.parse_time(F.col("time_text")).alias("timestamp")
-    )
-    bad = units.where("bad").select("file_id", "line_no", "line")
-    return good, bad
+    fields = ("file_id", "line_no", "line", "unit_pos", "label", "bad")
+    return checkpoint(units.select(*fields, text.parse_time(F.col("time_text")).alias("timestamp")), "label-batch")
 
 
 def ingest_labels(spark: SparkSession, source_dir: str, out_dir: str, max_batches=None):
@@ -137,9 +134,10 @@ def ingest_labels(spark: SparkSession, source_dir: str, out_dir: str, max_batche
     bad_log = BatchLog(out_dir, "label_quarantine", LABEL_QUARANTINE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_label_batch(batch)
-        units_log.append(good, batch_id)
-        bad_log.append(bad, batch_id)
+        units = parse_label_batch(batch)
+        units_log.append(units.where(~F.col("bad")).select("file_id", "unit_pos", "label", "timestamp"), batch_id)
+        bad_log.append(units.where("bad").select("file_id", "line_no", "line"), batch_id)
+        discard(units)
 
     run_until_caught_up(line_stream(spark, source_dir), handle, f"{out_dir}/_checkpoint_labels", max_batches)
     return units_log, bad_log
@@ -160,11 +158,12 @@ def monthly_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batch
     log = BatchLog(out_dir, "file_months", FILE_MONTHS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = parse_label_batch(batch)
-        agg = good.where(F.col("timestamp").isNotNull()).groupBy(
+        units = parse_label_batch(batch)
+        agg = units.where(~F.col("bad") & F.col("timestamp").isNotNull()).groupBy(
             "file_id", month_label(F.col("timestamp")).alias("month")
         ).agg(F.count("*").alias("units"), F.count_if(is_pass(F.col("label"))).alias("passed"))
         log.append(agg, batch_id)
+        discard(units)
 
     run_until_caught_up(line_stream(spark, source_dir), handle, f"{out_dir}/_checkpoint_months", max_batches)
     return log
@@ -183,14 +182,15 @@ def site_counts(spark: SparkSession, source_dir: str, out_dir: str, max_batches=
     log = BatchLog(out_dir, "file_outcomes", FILE_OUTCOMES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = parse_label_batch(batch)
+        units = parse_label_batch(batch)
         lab = F.col("label")
-        agg = good.groupBy("file_id").agg(
+        agg = units.where(~F.col("bad")).groupBy("file_id").agg(
             F.count("*").alias("units"),
             F.count_if(is_pass(lab)).alias("passed"),
             F.count_if(is_fail(lab)).alias("failed"),
         )
         log.append(agg, batch_id)
+        discard(units)
 
     run_until_caught_up(line_stream(spark, source_dir), handle, f"{out_dir}/_checkpoint_sites", max_batches)
     return log

@@ -124,3 +124,21 @@ def test_smallest_export_may_bring_another_width_last(spark, scratch):
     found = {(r["export_id"], tuple(r["readings"])) for r in incremental.bronze_sensors(spark, store).collect()}
     assert found == {(r["export_id"], tuple(r["readings"])) for r in parse_bronze(landing).sensors.collect()}
     assert {e for e, _ in found} == {1, 3}
+
+
+def test_label_lines_of_a_batch_are_parsed_once(spark):
+    # Made-up lines, some of them unreadable.
+    lines = [LAB.format(d=1), ' 1\t "02/03/2021 10:00:00" ', "1", '1 "31/02/2021 10:00:00"', "1 03/03/2021 10:00:00", 'x "03/03/2021 10:00:00"']
+    batch = spark.createDataFrame([(7, i, line) for i, line in enumerate(lines)], ingest.LINES_SCHEMA)
+    units = ingest.parse_label_batch(batch)
+    assert "rlike" not in units._jdf.queryExecution().optimizedPlan().toString().lower()
+    got = {r["unit_pos"]: (r["label"], r["timestamp"], r["bad"]) for r in units.collect()}
+    day = dt.datetime(2021, 3, 1, 10)
+    assert got == {
+        0: (-1, day, False),
+        1: (1, day.replace(day=2), False),
+        2: (1, None, True),
+        3: (1, None, True),
+        4: (1, day.replace(day=3), True),
+        5: (None, day.replace(day=3), True),
+    }
