@@ -392,7 +392,7 @@ def redelivery_merge(spark: SparkSession, root: str) -> DataFrame:
 def read_matrix(spark: SparkSession, root: str) -> DataFrame:
     """file_id, unit_pos, readings of every delivered matrix file at its own width."""
     lines = Landing.read(spark, root).matrix_lines.select("file_id", "line_no", "line")
-    units = mx.tokenized(unit_positions(lines))
+    units = mx.parsed(unit_positions(lines))
     return mx.file_readings(units).select("file_id", "unit_pos", "readings")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield.functions import text
 from fabyield.operators.profile import column_name, to_long
 from fabyield.plans.incremental import complete_folders
 from fabyield.session import checkpoint, discard
@@ -47,8 +46,7 @@ def sum_up_new_files(spark: SparkSession, landing: Landing, store: str) -> str |
     new = checkpoint(_current(landing).join(seen, "file_id", "left_anti"), "new-files")
     if new.isEmpty():
         return None
-    units = mx.tokenized(current_unit_lines(landing, MATRIX, new))
-    units = checkpoint(units.withColumn("values", F.transform("toks", text.reading)).drop("line", "toks"), "new-units")
+    units = checkpoint(mx.parsed(current_unit_lines(landing, MATRIX, new)), "new-units")
     load_id, v = new_run_id(), F.col("value")
     long = to_long(units, ["file_id"], "values").where(v.isNotNull())
     sketches = long.groupBy("file_id", "pos").agg(F.count("*").alias("n"), F.kll_sketch_agg_double(v, F.lit(SKETCH_SIZE)).alias("sketch"))

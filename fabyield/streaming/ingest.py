@@ -213,8 +213,8 @@ FILE_SHAPES = "file_id bigint, width bigint, max_tokens bigint, bad_lines bigint
 
 def _parsed_matrix_batch(batch: DataFrame) -> DataFrame:
     """Matrix units of one micro-batch with readings at each line's own width."""
-    units = mx.tokenized(unit_positions(batch))
-    return units.select("file_id", "unit_pos", "n_tokens", "bad", F.transform("toks", text.reading).alias("readings"))
+    units = mx.parsed(unit_positions(batch))
+    return units.select("file_id", "unit_pos", "n_tokens", "bad", F.col("values").alias("readings"))
 
 
 def _shapes(parsed: DataFrame) -> DataFrame:
