@@ -18,6 +18,7 @@ from fabyield.operators.outcomes import aggregate_by, is_fail, is_pass, pct
 from fabyield.plans.bronze import Bronze, quarantined_lines, shared_bronze
 from fabyield.plans.incremental import load_new_exports
 from fabyield.plans.yield_reports import warehouse_root
+from fabyield.session import shared
 from fabyield.sources import labels as label_src
 from fabyield.sources import matrix as mx
 from fabyield.sources.landing import (
@@ -141,7 +142,7 @@ def validation_report(b: Bronze, landing: Landing) -> DataFrame:
     per_file = None
     for kind, lines in _kinds(landing):
         reg = b.current.where(F.col("kind") == kind).select("file_id", "export_id", "declared_lines")
-        s = _line_stats(lines.join(reg.select("file_id"), "file_id", "left_semi"))
+        s = _line_stats(lines.join(shared(reg.select("file_id")), "file_id", "left_semi"))
         # A file without lines has no units, which its declared number may contradict.
         s = reg.join(s, "file_id", "left").na.fill(0, ["rows", "distinct_lines", "units"]).withColumn("kind", F.lit(kind))
         per_file = s if per_file is None else per_file.unionByName(s)
