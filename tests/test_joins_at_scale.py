@@ -1,7 +1,9 @@
-"""Long rows of lines and readings stay where they are, or at least unsorted, when short rows are joined to them."""
+"""Long rows of lines and readings are moved and stored sparingly."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fabyield.session import READINGS_FORMAT, checkpoint
 from fabyield.sources.landing import unit_positions
 
 
@@ -24,3 +26,17 @@ def test_lines_are_not_moved_to_be_numbered(spark, no_size_is_small):
     numbered = unit_positions(lines)
     assert {(r["line_no"], r["unit_pos"]) for r in numbered.collect()} == {(0, 0), (2, 1)}
     assert "BroadcastHashJoin" in _plan(numbered) and "SortMergeJoin" not in _plan(numbered)
+
+
+def test_stored_readings_take_less_space(spark):
+    """Readings of five digits, made up by a formula, that repeat too rarely for a small dictionary."""
+    digits = F.transform(F.sequence(F.lit(1), F.lit(300)), lambda j: F.pmod(F.xxhash64("id", j), F.lit(200_000)) / 1000)
+    units = spark.range(0, 6000, 1, 1).select(digits.alias("readings"))
+    plain, compact = checkpoint(units), checkpoint(units, options=READINGS_FORMAT)
+    assert _size(spark, compact) < 0.7 * _size(spark, plain)
+    assert compact.exceptAll(plain).isEmpty()
+
+
+def _size(spark, stored):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stored._work_path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
