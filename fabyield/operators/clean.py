@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.operators import profile
-from fabyield.operators.quantiles import exact_medians
+from fabyield.operators.quantiles import array_medians
 
 MAX_NULL_RATIO = 0.2
 SENSOR_PREFIX = "sensor_"
@@ -67,11 +67,7 @@ def null_shares(units: DataFrame, array_col: str = "readings") -> dict[int, floa
 
 def column_medians(units: DataFrame, positions, array_col: str = "readings") -> dict[int, float]:
     """Exact median of each listed position over all units, ignoring NULLs."""
-    positions = sorted(positions)
-    if not positions:
-        return {}
-    long = profile.to_long(units, [], array_col).where(F.col("pos").isin(positions))
-    return exact_medians(long, "pos", "value")
+    return array_medians(units, positions, array_col)
 
 
 def fit_cleaning(
