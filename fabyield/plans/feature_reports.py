@@ -20,7 +20,7 @@ from fabyield.operators.outcomes import is_fail
 from fabyield.operators.quantiles import approx_quantiles
 from fabyield.plans.silver import KEYS, Silver
 from fabyield.plans.yield_reports import silver_of, warehouse_root
-from fabyield.session import checkpoint
+from fabyield.session import READINGS_FORMAT, checkpoint
 from fabyield.sources.storage import new_run_id, write_table
 
 TOP_K = 20
@@ -259,7 +259,7 @@ def fail_classifier_cv(
 ) -> DataFrame:
     """fold, n_test, n_fail, tpr, tnr, ber of a ten-fold cross-validated fail classifier."""
     s = silver_of(spark, root)
-    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded")
+    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded", READINGS_FORMAT)
     k = s.n_sensors
     centers = _centers(rows, k)
     stats = classify.class_sums(rows, centers, "fold")
@@ -297,7 +297,7 @@ def kernel_ridge_scores(
     classifier, to see whether curved limits are worth their cost.
     """
     s = silver_of(spark, root)
-    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded")
+    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded", READINGS_FORMAT)
     counts = {(r["fold"], r["label"]): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
     centers = _centers(rows, s.n_sensors)
     stats = classify.class_sums(rows, centers, "fold")
@@ -342,7 +342,7 @@ def feature_method_benchmark(
     fold: one pass over the units for each kind of statistic, not for each fold.
     """
     s = silver_of(spark, root)
-    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded")
+    rows = checkpoint(classify.assign_folds(_labelled_rows(s), n_folds), "folded", READINGS_FORMAT)
     centers = _centers(rows, s.n_sensors)
     stats = classify.class_sums(rows, centers, "fold")
     chosen = _fold_choices(rows, stats, centers, n_folds, n_features)

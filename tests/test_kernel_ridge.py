@@ -1,9 +1,15 @@
 """Kernel ridge scores equal the solution with all training units, or come close to it with fewer landmarks."""
 
+from pathlib import Path
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fabyield.operators import classify, kernel_ridge
+from fabyield.plans import feature_reports
+from fabyield.session import work_dir
 
 FOLDS, BEST = 5, 3
 KEYS = ["export_id", "unit_pos"]
@@ -73,3 +79,15 @@ def test_folds_with_one_failed_unit_to_learn_from_have_no_score(spark, failed):
     found, _ = _scores(spark, x, y, fold, 1000)
     enough = [f for f in range(FOLDS) if sum(fold[i] != f for i in failed) >= 2]
     assert [s is not None for s in found] == [f in enough for f in fold]
+
+
+def test_folded_units_are_stored_in_little_space(spark, monkeypatch):
+    x, y, _ = _units(60)
+    rows = [(1, i, [float(v) for v in sensors], int(label), None) for i, (sensors, label) in enumerate(zip(x, y))]
+    units = spark.createDataFrame(rows, "export_id long, unit_pos long, sensors array<double>, label long, timestamp timestamp_ntz")
+    monkeypatch.setattr(feature_reports, "silver_of", lambda *_: SimpleNamespace(rows=units, n_sensors=x.shape[1]))
+    before = set(Path(work_dir(spark).removeprefix("file:")).glob("folded-*"))
+    feature_reports.kernel_ridge_scores(spark, "", n_folds=3)
+    written = set(Path(work_dir(spark).removeprefix("file:")).glob("folded-*")) - before
+    parts = [part for folder in written for part in folder.glob("part-*")]
+    assert parts and {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
