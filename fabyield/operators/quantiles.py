@@ -186,7 +186,8 @@ def array_medians(units: DataFrame, positions: Iterable[int], array_col: str, bu
     ranks = {k: _median_ranks(s["n"] + s["nans"]) for k, s in stats.items()}
     targets = [(k, r, stats[k]["lo"], stats[k]["hi"], r) for k in stats for r in sorted(set(ranks[k])) if r < stats[k]["n"]]
     found = _narrowed(targets, histogram)
-    return {k: sum(found.get(k, {}).get(r, np.nan) for r in pair) / 2.0 for k, pair in ranks.items()}
+    middle = {k: [found.get(k, {}).get(r, np.nan) for r in pair] for k, pair in ranks.items()}
+    return {k: (lo + hi) / 2.0 for k, (lo, hi) in middle.items()}
 
 
 def shared_medians(values: DataFrame, buckets: int = SHARED_BUCKETS) -> dict[tuple[int, int], float]:

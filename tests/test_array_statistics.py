@@ -28,6 +28,11 @@ def test_array_medians_place_infinite_values_and_nan_last(spark):
     assert got[0] == 2.0 and got[1] == 6.0 and math.isnan(got[2])
 
 
+def test_array_medians_keep_the_sign_of_zero(spark):
+    got = array_medians(spark.createDataFrame([([-0.0],), ([-0.0],)], "readings array<double>"), [0], "readings")
+    assert math.copysign(1, got[0]) == -1
+
+
 def test_readings_are_not_turned_into_rows_to_be_counted(spark):
     df = spark.createDataFrame([([1.0, None],), ([None, math.nan, 3.0],), (None,)], "readings array<double>")
     counts = profile.null_counts(df)
